@@ -49,3 +49,10 @@ def as_run_date(day: str | _dt.date) -> str:
 def today_utc() -> _dt.date:
     """Today's date in UTC, resolved once by the caller of a run."""
     return _dt.datetime.now(_dt.timezone.utc).date()
+
+
+def utc_day(ts: Column | str, fmt: str = "yyyyMMdd") -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    day = F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_format(day, fmt)

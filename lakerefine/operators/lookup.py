@@ -80,11 +80,15 @@ def batch_lookup(
     counts: DataFrame,
     n: int = LOOKUP_LIMIT,
     city_param: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Answer every request (request_id, date_param, city_param) at once.
 
-    Returns one row per (request, matching count row), at most n per request.
-    `city_param` replaces the raw city parameter (for folded lookups).
+    Returns one row per (request, matching count row), at most n per request,
+    plus the request columns named in `keep`.  `city_param` replaces the raw
+    city parameter (for folded lookups).  Each answer is the first n matches
+    in ANSWER_ORDER, which starts with the day, so restricting an answer to
+    days up to some cutoff leaves the first matches of those days.
     """
     city = F.col("city_param") if city_param is None else city_param
     date = F.col("date_param")
@@ -92,10 +96,11 @@ def batch_lookup(
     has_city = city.isNotNull() & (city != "")
     req = requests.select(
         "request_id",
+        *keep,
         F.when(has_date, date).alias("_date"),
         F.when(has_city, city).alias("_city"),
     )
-    out_cols = ["request_id", "transaction_date", "state_province", "brewery_type", "city", "brewery_count"]
+    out_cols = ["request_id", "transaction_date", "state_province", "brewery_type", "city", "brewery_count", *keep]
 
     both = req.where(F.col("_date").isNotNull() & F.col("_city").isNotNull()).join(
         _top_per(counts, ["transaction_date", "city"], n),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakerefine.functions.dates import run_date_of
 from lakerefine.functions.text import lowercase, strip_hyphens
 from lakerefine.operators import profile as P
+from lakerefine.operators.linking import duplicate_groups
 from lakerefine.operators import refine as R
 from lakerefine.schemas import BRONZE_FIELDS
 from lakerefine.session import new_scratch_path, read_input
@@ -126,3 +127,8 @@ def approx_distinct_listings_by_city(spark: SparkSession, data_dir: str) -> Data
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_count_quantiles(R.count_by_group(R.clean_listings(bronze(spark, data_dir))))
 
+
+
+def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that probably name the same venue, linked by phone or website."""
+    return duplicate_groups(R.valid_listing_filter(bronze(spark, data_dir)))
