@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakerefine.schemas import CLEAN_FIELDS
+from lakerefine.schemas import CLEAN_FIELDS, SILVER_SCHEMA
+from lakerefine.session import new_scratch_path
+from lakerefine.sources import tables as tb
 
 CURRENT_COLUMNS = CLEAN_FIELDS + ["last_seen"]
+CURRENT_SCHEMA = T.StructType(
+    [f for f in SILVER_SCHEMA.fields if f.name != "transaction_date"] + [T.StructField("last_seen", T.StringType())]
+)
 
 
 def as_current(silver: DataFrame) -> DataFrame:
@@ -26,6 +32,21 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_src")
 
 
+def merge_into_current(spark, spec: "tb.TableSpec", updates: DataFrame) -> None:
+    """Upsert rows (current-table shape) into the current table at `spec`.
+
+    The merged result is staged first and then replaces the table, so the
+    table is never read and overwritten by the same job.  Merging the same
+    rows again leaves the table as it was.
+    """
+    if tb.path_exists(spark, spec.location):
+        current = tb.read_table(spark, spec)
+    else:
+        current = spark.createDataFrame([], CURRENT_SCHEMA)
+    merged = tb.stage(merge_latest(current, updates), new_scratch_path(spark, "current-merge"))
+    merged.write.mode("overwrite").options(**spec.options).format(spec.format).save(spec.location)
+
+
 def current_listings(silver: DataFrame) -> DataFrame:
     """One row per id ever published: its row from the latest day holding it.
 

@@ -141,15 +141,23 @@ def restart_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver_columns(tb.read_table(spark, lake.silver))
 
 
+def published_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows every bronze day publishes, computed without writing:
+    each day's clean listings when that day passes the silver rules."""
+    clean = R.clean_listings(bronze(spark, data_dir))
+    report = Q.evaluate(clean, Q.SILVER_RULES, ["transaction_date"])
+    # One row per day, so the semi-join broadcasts it.
+    return clean.join(Q.passing_groups(report, ["transaction_date"]), "transaction_date", "left_semi")
+
+
 def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest published row of every listing ever published."""
-    lake = fresh_lake(spark, "current")
-    J.clean_days(spark, bronze(spark, data_dir), lake)
-    return Dir.current_listings(tb.read_table(spark, lake.silver)).select(*Dir.CURRENT_COLUMNS)
+    """Upsert every published day into a current-listings table by id and
+    read the table back: each id keeps its row from its latest day."""
+    spec = tb.TableSpec(new_scratch_path(spark, "current"), Dir.CURRENT_SCHEMA, ())
+    Dir.merge_into_current(spark, spec, Dir.as_current(published_silver(spark, data_dir)))
+    return tb.read_table(spark, spec).select(*Dir.CURRENT_COLUMNS)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings added, removed or changed between consecutive published days."""
-    lake = fresh_lake(spark, "diff")
-    J.clean_days(spark, bronze(spark, data_dir), lake)
-    return Dir.snapshot_diff(tb.read_table(spark, lake.silver))
+    return Dir.snapshot_diff(published_silver(spark, data_dir))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakerefine.functions.dates import as_run_date
+from lakerefine.functions.dates import as_bronze_day, as_run_date
 from lakerefine.schemas import BRONZE_TABLE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 
 
@@ -124,6 +124,19 @@ def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (one metadata call, no listing)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _partition_value(day: str) -> str:
+    """A validated day, kept in the form it was given (yyyyMMdd or yyyy-MM-dd)."""
+    text = str(day)
+    return as_bronze_day(text) if len(text) == 8 else as_run_date(text)
+
+
 def replace_days(
     spark: SparkSession,
     df: DataFrame,
@@ -133,35 +146,48 @@ def replace_days(
 ) -> None:
     """Replace each listed day of the table by `df`'s rows of that day.
 
-    `df` should be cheap to filter by day (a staged or cached frame).  A day
-    with no rows in `df` is emptied.  Other days are never touched.
+    Days the table does not hold yet are appended together in one job;
+    each day it already holds is overwritten on its own, which removes all
+    of that day's sub-partitions first.  Rows are rebalanced on the
+    partition columns, so each folder gets few files and a hot city is split
+    across tasks.  A day with no rows in `df` is emptied.  Other days are
+    never touched.  `df` should be cheap to filter by day (staged).
     """
     ensure_table(spark, spec)
-    view = f"_lakerefine_stage_{uuid.uuid4().hex}"
-    df.select(*spec.table_columns).createOrReplaceTempView(view)
+    days = sorted({_partition_value(d) for d in days})
+    existing = [d for d in days if path_exists(spark, f"{spec.location}/{day_column}={d}")]
+    fresh = [d for d in days if d not in existing]
     rest = [c for c in spec.table_columns if c != day_column]
-    try:
-        for day in days:
-            d = as_run_date(day)
-            if spec.name:
-                dynamic = "".join(f", {c}" for c in spec.partition_by if c != day_column)
+    sub = [c for c in spec.partition_by if c != day_column]
+    if fresh:
+        rows = df.where(F.col(day_column).isin(fresh)).select(*spec.table_columns)
+        rows = rows.hint("rebalance", *spec.partition_by)
+        if spec.name:
+            rows.write.insertInto(spec.name, overwrite=False)
+        else:
+            rows.write.mode("append").options(**spec.options).partitionBy(*spec.partition_by).format(
+                spec.format
+            ).save(spec.location)
+    for d in existing:
+        rows = df.where(F.col(day_column) == d).select(*rest)
+        if sub:
+            rows = rows.hint("rebalance", *sub)
+        if spec.name:
+            view = f"_lakerefine_day_{uuid.uuid4().hex}"
+            rows.createOrReplaceTempView(view)
+            try:
+                dynamic = "".join(f", {c}" for c in sub)
                 spark.sql(
                     f"INSERT OVERWRITE TABLE {spec.name} PARTITION ({day_column} = '{d}'{dynamic}) "
-                    f"SELECT {', '.join(f'`{c}`' for c in rest)} FROM {view} WHERE {day_column} = '{d}'"
-                )
-            else:
-                sub = [c for c in spec.partition_by if c != day_column]
-                writer = (
-                    df.where(F.col(day_column) == d)
-                    .select(*rest)
-                    .write.mode("overwrite")
-                    .options(**spec.options)
+                    f"SELECT {', '.join(f'`{c}`' for c in rest)} FROM {view}"
                 )
-                if sub:
-                    writer = writer.partitionBy(*sub)
-                writer.format(spec.format).save(f"{spec.location}/{day_column}={d}")
-    finally:
-        spark.catalog.dropTempView(view)
+            finally:
+                spark.catalog.dropTempView(view)
+        else:
+            writer = rows.write.mode("overwrite").options(**spec.options)
+            if sub:
+                writer = writer.partitionBy(*sub)
+            writer.format(spec.format).save(f"{spec.location}/{day_column}={d}")
 
 
 def append(spark: SparkSession, df: DataFrame, spec: TableSpec) -> None:
