@@ -112,10 +112,13 @@ def exists(spark: SparkSession, spec: TableSpec) -> bool:
 
 
 def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """The whole table with its declared types."""
-    if spec.name and spark.catalog.tableExists(spec.name):
+    """The whole table with its declared types; empty when never written."""
+    if spec.name:
+        ensure_table(spark, spec)
         return spark.table(spec.name)
     ordered = T.StructType([spec.schema[c] for c in spec.table_columns])
+    if not path_exists(spark, spec.location):
+        return spark.createDataFrame([], ordered)
     return (
         spark.read.schema(ordered)
         .format(spec.format)
