@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -115,9 +116,13 @@ def ascii_fold(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     matching, replacement, expansions = fold_tables()
+    expanded = c
     for src, dst in expansions:
-        c = F.replace(c, F.lit(src), F.lit(dst))
-    return F.translate(c, matching, replacement)
+        expanded = F.replace(expanded, F.lit(src), F.lit(dst))
+    # Only values holding one of the expanding characters pay for the
+    # replace chain; one character-class match decides.
+    has_expansion = F.regexp_like(c, F.lit("[" + "".join(src for src, _ in expansions) + "]"))
+    return F.translate(F.when(has_expansion, expanded).otherwise(c), matching, replacement)
 
 
 def place_key(col: Column | str) -> Column:
@@ -149,7 +154,9 @@ def ascii_fold_exact(col: Column | str) -> Column:
     Runs Python's `unicodedata` in an Arrow-batched pandas UDF; use it when
     place names may hold such forms, at the price of a Python stage.
     """
-    import pandas as pd
+    from lakerefine.tasks import ship_package
+
+    ship_package()
 
     @F.pandas_udf("string")
     def _fold(s: pd.Series) -> pd.Series:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakerefine.functions.dates import run_date_of
 from lakerefine.functions.text import lowercase, strip_hyphens
+from lakerefine.functions.transliterate import transliterate
 from lakerefine.operators import profile as P
 from lakerefine.operators.linking import duplicate_groups
 from lakerefine.operators import refine as R
@@ -132,3 +133,9 @@ def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that probably name the same venue, linked by phone or website."""
     return duplicate_groups(R.valid_listing_filter(bronze(spark, data_dir)))
+
+
+def ascii_fold_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct city or state spelling and its ASCII spelling in any script."""
+    values = P.fold_values(bronze(spark, data_dir)).select("value")
+    return values.select("value", transliterate("value").alias("ascii"))
