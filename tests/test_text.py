@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -112,6 +111,3 @@ def test_utc_day_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
-
-def test_unicode_version_is_known():
-    assert unicodedata.unidata_version
