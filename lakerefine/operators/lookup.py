@@ -23,6 +23,7 @@ from lakerefine.functions.text import place_key
 from lakerefine.operators import quality as Q
 from lakerefine.operators import refine as R
 from lakerefine.schemas import GOLD_SCHEMA
+from lakerefine.session import materialize
 
 LOOKUP_LIMIT = 100
 # Which rows a capped answer keeps: the first in this order.
@@ -61,7 +62,7 @@ def published_counts(bronze: DataFrame) -> DataFrame:
     A day is published when its clean rows pass the silver rules and its
     counts pass the gold rules; other days contribute nothing.
     """
-    clean = R.clean_listings(bronze)
+    clean = materialize(R.clean_listings(bronze))
     counts = R.count_by_group(clean)
     silver_ok = Q.passing_groups(Q.evaluate(clean, Q.SILVER_RULES, ["transaction_date"]), ["transaction_date"])
     gold_ok = Q.passing_groups(Q.evaluate(counts, Q.GOLD_RULES, ["transaction_date"]), ["transaction_date"])

@@ -13,7 +13,7 @@ from lakerefine.operators import quality as Q
 from lakerefine.operators import refine as R
 from lakerefine.plans.cleaning import bronze
 from lakerefine.plans.jobs import CLEANING_CONTEXT, SUMMARY_CONTEXT
-from lakerefine.session import new_scratch_path
+from lakerefine.session import materialize, new_scratch_path
 from lakerefine.sources import tables as tb
 
 def _by_column(df: DataFrame, rules: dict[str, Q.Rule]) -> DataFrame:
@@ -75,7 +75,7 @@ def rule_outcomes(bronze_rows: DataFrame) -> DataFrame:
     """Silver rules on each day's clean rows and gold rules on each day's
     ungated counts, in one frame: transaction_date, stage, rule, outcome,
     violations, row_count."""
-    clean = R.clean_listings(bronze_rows)
+    clean = materialize(R.clean_listings(bronze_rows))
     silver = Q.evaluate(clean, Q.SILVER_RULES, ["transaction_date"]).withColumn("stage", F.lit("silver"))
     gold = Q.evaluate(R.count_by_group(clean), Q.GOLD_RULES, ["transaction_date"]).withColumn(
         "stage", F.lit("gold")
@@ -114,7 +114,7 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bronze day: rows through filters, silver and gold, and both gates."""
     rows = bronze(spark, data_dir)
-    clean = R.clean_listings(rows)
+    clean = materialize(R.clean_listings(rows))
     counts = R.count_by_group(clean)
     per_day = rows.groupBy(run_date_of("transaction_date").alias("run_date"), "transaction_date").agg(
         F.count(F.lit(1)).alias("bronze_rows")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakerefine.operators import lookup as L
 from lakerefine.plans.cleaning import bronze
-from lakerefine.session import read_input
+from lakerefine.session import materialize, read_input
 
 
 def published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts every bronze day publishes (snapshot scope), not written."""
-    return L.published_counts(bronze(spark, data_dir))
+    """The counts every bronze day publishes (snapshot scope), materialised
+    once in the checkpoint folder like the published table they stand for."""
+    return materialize(L.published_counts(bronze(spark, data_dir)))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

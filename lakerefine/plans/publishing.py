@@ -19,7 +19,7 @@ from lakerefine.operators import refine as R
 from lakerefine.plans import jobs as J
 from lakerefine.plans.cleaning import bronze
 from lakerefine.schemas import GOLD_SCHEMA, SILVER_SCHEMA
-from lakerefine.session import new_scratch_path
+from lakerefine.session import materialize, new_scratch_path
 from lakerefine.sources import tables as tb
 
 
@@ -144,7 +144,7 @@ def restart_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows every bronze day publishes, computed without writing:
     each day's clean listings when that day passes the silver rules."""
-    clean = R.clean_listings(bronze(spark, data_dir))
+    clean = materialize(R.clean_listings(bronze(spark, data_dir)))
     report = Q.evaluate(clean, Q.SILVER_RULES, ["transaction_date"])
     # One row per day, so the semi-join broadcasts it.
     return clean.join(Q.passing_groups(report, ["transaction_date"]), "transaction_date", "left_semi")

@@ -15,9 +15,11 @@ def scratch_root(spark: SparkSession) -> str:
     such setting gets a fresh temporary folder of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -41,3 +43,16 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str):
     return spark.read.parquet(table_path(data_dir, table))
+
+
+def materialize(df):
+    """Write `df` once to the shared checkpoint folder and return a frame
+    over the written data.
+
+    Use it where one result feeds several branches of a plan (rules, counts
+    and the rows themselves): each branch then reads the checkpoint instead
+    of recomputing the scan and its shuffles, and the short lineage means a
+    lost executor costs a re-read, not a rerun.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
