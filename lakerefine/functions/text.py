@@ -93,6 +93,11 @@ def fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
+        # Characters with no decomposition, no mark and no replacement fold
+        # to themselves; checking that first skips most of the code space.
+        if not unicodedata.decomposition(ch) and ch not in LETTER_REPLACEMENTS:
+            if not unicodedata.category(ch).startswith("M"):
+                continue
         folded = fold_char(ch)
         if folded == ch:
             continue
@@ -120,8 +125,9 @@ def ascii_fold(col: Column | str) -> Column:
     for src, dst in expansions:
         expanded = F.replace(expanded, F.lit(src), F.lit(dst))
     # Only values holding one of the expanding characters pay for the
-    # replace chain; one character-class match decides.
-    has_expansion = F.regexp_like(c, F.lit("[" + "".join(src for src, _ in expansions) + "]"))
+    # replace chain; deleting those characters with one translate and
+    # comparing lengths decides, which is far cheaper than a regex.
+    has_expansion = F.length(F.translate(c, "".join(src for src, _ in expansions), "")) != F.length(c)
     return F.translate(F.when(has_expansion, expanded).otherwise(c), matching, replacement)
 
 
