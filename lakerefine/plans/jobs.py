@@ -75,10 +75,16 @@ class Lake:
 
 @dataclass
 class BatchOutcome:
-    """What a multi-day run published and what it refused."""
+    """What a multi-day run published and what it refused; `staged` holds
+    the checked rows of every day (the published days' rows are the ones
+    now in the table)."""
 
     published: list[str]
     failed: dict[str, list[dict]]
+    staged: DataFrame | None = None
+
+    def published_rows(self) -> DataFrame:
+        return self.staged.where(F.col("transaction_date").isin(self.published))
 
 
 def bronze_days(bronze: DataFrame) -> list[str]:
@@ -130,6 +136,7 @@ def clean_days(
             rejected = rejected_rows(bronze).withColumn("transaction_date", run_date_of("transaction_date"))
             tb.replace_days(spark, rejected, lake.quarantine, outcome.published)
             _record_runs(spark, lake, CLEANING_CONTEXT, outcome.published, "published")
+        outcome.staged = staged
         return outcome
     finally:
         report.unpersist()
@@ -154,7 +161,9 @@ def _split(report: DataFrame) -> BatchOutcome:
 def clean_job(spark: SparkSession, bronze: DataFrame, lake: Lake, day: str) -> DataFrame:
     """Clean one bronze day into silver; raise `QualityGateError` on a failed rule.
 
-    Returns the published silver rows of the day.
+    Returns the day's published silver rows, read from the stage they were
+    published from (the table holds the same rows, with empty partition
+    values read back as null).
     """
     bronze_day = as_bronze_day(day)
     day_rows = bronze.where(F.col("transaction_date") == bronze_day)
@@ -165,7 +174,7 @@ def clean_job(spark: SparkSession, bronze: DataFrame, lake: Lake, day: str) -> D
         failed = [f for rows in outcome.failed.values() for f in rows]
         lines = "; ".join(f"{f['rule']}: {f['violations']} of {f['row_count']}" for f in failed)
         raise Q.QualityGateError(f"silver quality check failed for {as_run_date(day)}: {lines}", failed)
-    return published_day(spark, lake.silver, day)
+    return _declared(outcome.published_rows(), lake.silver)
 
 
 def published_day(spark: SparkSession, spec: tb.TableSpec, day: str) -> DataFrame:
@@ -220,6 +229,7 @@ def summary_days(
         if outcome.published:
             tb.replace_days(spark, staged, lake.gold, outcome.published)
             _record_runs(spark, lake, SUMMARY_CONTEXT, outcome.published, "published")
+        outcome.staged = staged
         return outcome
     finally:
         report.unpersist()
@@ -240,7 +250,11 @@ def summary_job(spark: SparkSession, lake: Lake, day: str, scope: str = "snapsho
         ])
     if as_run_date(day) not in outcome.published:
         raise ValueError(f"no silver rows to count for {as_run_date(day)}")
-    return published_day(spark, lake.gold, day)
+    return _declared(outcome.published_rows(), lake.gold)
+
+
+def _declared(df: DataFrame, spec: tb.TableSpec) -> DataFrame:
+    return df.select(*[f.name for f in spec.schema.fields])
 
 
 def backfill(spark: SparkSession, bronze: DataFrame, lake: Lake) -> tuple[BatchOutcome, BatchOutcome]:
@@ -248,9 +262,9 @@ def backfill(spark: SparkSession, bronze: DataFrame, lake: Lake) -> tuple[BatchO
     silver_outcome = clean_days(spark, bronze, lake)
     if not silver_outcome.published:
         return silver_outcome, BatchOutcome([], {})
-    silver = tb.read_table(spark, lake.silver).where(
-        F.col("transaction_date").isin(silver_outcome.published)
-    )
+    # The published days' rows as staged: the same rows the table now holds,
+    # without listing every partition folder of the table again.
+    silver = silver_outcome.published_rows()
     gold_outcome = summary_days(spark, silver, lake, silver_outcome.published)
     return silver_outcome, gold_outcome
 

@@ -11,6 +11,7 @@ partition values come back as text exactly ('2026-12-01' stays a string,
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
@@ -127,6 +128,29 @@ def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     )
 
 
+@contextlib.contextmanager
+def partitioned_write(spark: SparkSession):
+    """Settings for a write that rebalances rows on its partition columns.
+
+    Rebalancing by the partition columns sends each folder's rows to one
+    task (a skewed folder is split by adaptive execution), so the number of
+    files is set by the folders, not by the number of tasks.  Coalescing the
+    shuffle partitions would then only put more folders on fewer tasks and
+    create their files one after another, so it is switched off for the
+    write and restored afterwards.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (one metadata call, no listing)."""
     jvm = spark.sparkContext._jvm
@@ -162,35 +186,36 @@ def replace_days(
     fresh = [d for d in days if d not in existing]
     rest = [c for c in spec.table_columns if c != day_column]
     sub = [c for c in spec.partition_by if c != day_column]
-    if fresh:
-        rows = df.where(F.col(day_column).isin(fresh)).select(*spec.table_columns)
-        rows = rows.hint("rebalance", *spec.partition_by)
-        if spec.name:
-            rows.write.insertInto(spec.name, overwrite=False)
-        else:
-            rows.write.mode("append").options(**spec.options).partitionBy(*spec.partition_by).format(
-                spec.format
-            ).save(spec.location)
-    for d in existing:
-        rows = df.where(F.col(day_column) == d).select(*rest)
-        if sub:
-            rows = rows.hint("rebalance", *sub)
-        if spec.name:
-            view = f"_lakerefine_day_{uuid.uuid4().hex}"
-            rows.createOrReplaceTempView(view)
-            try:
-                dynamic = "".join(f", {c}" for c in sub)
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {spec.name} PARTITION ({day_column} = '{d}'{dynamic}) "
-                    f"SELECT {', '.join(f'`{c}`' for c in rest)} FROM {view}"
-                )
-            finally:
-                spark.catalog.dropTempView(view)
-        else:
-            writer = rows.write.mode("overwrite").options(**spec.options)
+    with partitioned_write(spark):
+        if fresh:
+            rows = df.where(F.col(day_column).isin(fresh)).select(*spec.table_columns)
+            rows = rows.hint("rebalance", *spec.partition_by)
+            if spec.name:
+                rows.write.insertInto(spec.name, overwrite=False)
+            else:
+                rows.write.mode("append").options(**spec.options).partitionBy(*spec.partition_by).format(
+                    spec.format
+                ).save(spec.location)
+        for d in existing:
+            rows = df.where(F.col(day_column) == d).select(*rest)
             if sub:
-                writer = writer.partitionBy(*sub)
-            writer.format(spec.format).save(f"{spec.location}/{day_column}={d}")
+                rows = rows.hint("rebalance", *sub)
+            if spec.name:
+                view = f"_lakerefine_day_{uuid.uuid4().hex}"
+                rows.createOrReplaceTempView(view)
+                try:
+                    dynamic = "".join(f", {c}" for c in sub)
+                    spark.sql(
+                        f"INSERT OVERWRITE TABLE {spec.name} PARTITION ({day_column} = '{d}'{dynamic}) "
+                        f"SELECT {', '.join(f'`{c}`' for c in rest)} FROM {view}"
+                    )
+                finally:
+                    spark.catalog.dropTempView(view)
+            else:
+                writer = rows.write.mode("overwrite").options(**spec.options)
+                if sub:
+                    writer = writer.partitionBy(*sub)
+                writer.format(spec.format).save(f"{spec.location}/{day_column}={d}")
 
 
 def append(spark: SparkSession, df: DataFrame, spec: TableSpec) -> None:
