@@ -170,3 +170,27 @@ def approx_count_quantiles(counts: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("q")[1].cast("bigint").alias("p90"),
         F.col("q")[2].cast("bigint").alias("p99"),
     )
+
+
+def rejection_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected rows per bronze day and reason, with the distinct listings
+    hit, to watch which cleaning rule drops rows over time."""
+    return rejected.groupBy("transaction_date", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("listings")
+    )
+
+
+def place_count_drift(counts: DataFrame) -> DataFrame:
+    """For each published count row, the previous published day's count of
+    the same (type, state, city) and the change; a group new on a day has no
+    previous count.  Groups hold one row per day, so each window partition
+    is bounded by the number of days."""
+    key = ["brewery_type", "state_province", "city"]
+    w = Window.partitionBy(*key).orderBy("transaction_date")
+    return counts.select(
+        "transaction_date",
+        *key,
+        "brewery_count",
+        F.lag("transaction_date").over(w).alias("previous_date"),
+        F.lag("brewery_count").over(w).alias("previous_count"),
+    ).withColumn("change", F.col("brewery_count") - F.col("previous_count"))

@@ -139,3 +139,8 @@ def ascii_fold_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct city or state spelling and its ASCII spelling in any script."""
     values = P.fold_values(bronze(spark, data_dir)).select("value")
     return values.select("value", transliterate("value").alias("ascii"))
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected bronze rows per day and reason."""
+    return P.rejection_summary(R.rejected_rows(bronze(spark, data_dir)))

@@ -235,13 +235,22 @@ def summary_days(
         report.unpersist()
 
 
-def summary_job(spark: SparkSession, lake: Lake, day: str, scope: str = "snapshot") -> DataFrame:
+def summary_job(
+    spark: SparkSession,
+    lake: Lake,
+    day: str,
+    scope: str = "snapshot",
+    silver: DataFrame | None = None,
+) -> DataFrame:
     """Count one published silver day (or all up to it) into gold.
 
-    Raises `QualityGateError` with the number of failed rules when a gold
-    rule fails; returns the published gold rows of the day.
+    The silver rows come from the silver table, or from `silver` when the
+    caller already holds the day's published rows (a run that just cleaned
+    it).  Raises `QualityGateError` with the number of failed rules when a
+    gold rule fails; returns the published gold rows of the day.
     """
-    silver = tb.read_table(spark, lake.silver)
+    if silver is None:
+        silver = tb.read_table(spark, lake.silver)
     outcome = summary_days(spark, silver, lake, [day], scope)
     if outcome.failed:
         n = sum(len(v) for v in outcome.failed.values())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakerefine.operators import lookup as L
+from lakerefine.operators import profile as P
 from lakerefine.plans.cleaning import bronze
 from lakerefine.session import materialize, read_input
 
@@ -57,3 +58,8 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_date", "state_province", "brewery_type", "city", L.json_object().alias("json")
     )
 
+
+
+def place_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of every published count."""
+    return P.place_count_drift(published(spark, data_dir))

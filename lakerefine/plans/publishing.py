@@ -61,8 +61,8 @@ def summary_job(spark: SparkSession, data_dir: str, day: str | None = None) -> D
     day = day or latest_day(rows)
     lake = fresh_lake(spark, "summary")
     try:
-        J.clean_job(spark, rows, lake, day)
-        return J.summary_job(spark, lake, day)
+        silver = J.clean_job(spark, rows, lake, day)
+        return J.summary_job(spark, lake, day, silver=silver)
     except Q.QualityGateError:
         return J.empty_gold(spark)
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
 from lakerefine.functions.dates import run_date_of, utc_day
 from lakerefine.functions.numbers import to_double
 from lakerefine.functions.text import ascii_fold, fold_tables, fold_text, place_key, strip_hyphens
