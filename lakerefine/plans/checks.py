@@ -116,13 +116,13 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = bronze(spark, data_dir)
     clean = materialize(R.clean_listings(rows))
     counts = R.count_by_group(clean)
+    # Bronze and valid rows per day in one scan: the cleaning checks are
+    # counted, not applied as a second filter over bronze.
+    valid = F.lit(True)
+    for _, passes in R.rejection_checks():
+        valid = valid & passes
     per_day = rows.groupBy(run_date_of("transaction_date").alias("run_date"), "transaction_date").agg(
-        F.count(F.lit(1)).alias("bronze_rows")
-    )
-    valid = (
-        R.valid_listing_filter(rows)
-        .groupBy(F.col("transaction_date").alias("run_date"))
-        .agg(F.count(F.lit(1)).alias("valid_rows"))
+        F.count(F.lit(1)).alias("bronze_rows"), F.count_if(valid).alias("valid_rows")
     )
     silver = (
         Q.evaluate(clean, Q.SILVER_RULES, ["transaction_date"])
@@ -141,8 +141,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("gold_groups"), F.sum("brewery_count").alias("gold_sum")
     )
     joined = (
-        per_day.join(valid, "run_date", "left")
-        .join(silver, "run_date", "left")
+        per_day.join(silver, "run_date", "left")
         .join(gold_rules, "run_date", "left")
         .join(gold, "run_date", "left")
     )
