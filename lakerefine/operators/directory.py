@@ -94,3 +94,51 @@ def snapshot_diff(silver: DataFrame) -> DataFrame:
     return joined.select(
         F.col("day").alias("transaction_date"), "previous_date", "id", change.alias("change")
     ).where(F.col("change").isNotNull())
+
+
+def published_day_index(silver: DataFrame) -> DataFrame:
+    """(transaction_date, ix): the published days numbered 1, 2, … in date order.
+
+    One row per day, so numbering them in one ordered window is cheap and
+    the result is small enough to broadcast.
+    """
+    days = silver.select("transaction_date").distinct()
+    return days.select("transaction_date", F.row_number().over(Window.orderBy("transaction_date")).alias("ix"))
+
+
+HISTORY_COLUMNS = CLEAN_FIELDS + ["version", "valid_from", "valid_to", "is_current"]
+
+
+def listing_history(silver: DataFrame) -> DataFrame:
+    """Every version of every listing over the published days.
+
+    A version is a run of consecutive published days on which a listing is
+    present with the same values in every clean column.  `valid_from` is the
+    run's first day; `valid_to` is the first published day after the run
+    (the day the listing changed or was missing), null while the version is
+    still current.  A listing that vanishes and comes back starts a new
+    version.  Versions are numbered per listing from 1.
+
+    Silver holds one row per (day, id), so the window per id holds at most
+    one row per published day; the grouping by (id, version) reuses the
+    window's partitioning by id and adds no shuffle.
+    """
+    index = F.broadcast(published_day_index(silver))
+    compared = [c for c in CLEAN_FIELDS if c != "id"]
+    rows = silver.join(index, "transaction_date")
+    w = Window.partitionBy("id").orderBy("ix")
+    same = F.lag("ix").over(w) == F.col("ix") - 1
+    for c in compared:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+    starts = rows.withColumn("_start", F.when(same, 0).otherwise(1))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versioned = starts.withColumn("version", F.sum("_start").over(running))
+    spans = versioned.groupBy("id", "version").agg(
+        *[F.first(c).alias(c) for c in compared],
+        F.min("transaction_date").alias("valid_from"),
+        (F.max("ix") + 1).alias("_next_ix"),
+    )
+    following = index.select(F.col("ix").alias("_next_ix"), F.col("transaction_date").alias("valid_to"))
+    return spans.join(following, "_next_ix", "left").select(
+        *CLEAN_FIELDS, "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )

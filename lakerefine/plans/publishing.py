@@ -161,3 +161,9 @@ def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings added, removed or changed between consecutive published days."""
     return Dir.snapshot_diff(published_silver(spark, data_dir))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every listing over the published days, with the
+    day each version started and the day it was replaced or went missing."""
+    return Dir.listing_history(published_silver(spark, data_dir))
