@@ -5,23 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction and exponent, white space
-# around it allowed.  Group 1 is the number itself.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-NAN_PATTERN = r"^\s*NaN\s*$"
+# White space allowed around a number: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+# Every character a decimal number with sign, fraction and exponent can hold.
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def to_double(col: Column | str) -> Column:
-    """Text to double: a decimal number becomes its value, 'NaN' becomes NaN,
-    anything else (null, '', 'n/a', '12,5', '1.5d', 'Infinity') becomes null.
-
-    Never fails, whatever the session's ANSI setting.
+    """Text to double: a decimal number (optional sign, fraction and
+    exponent, white space around it allowed) becomes its value, 'NaN'
+    becomes NaN, anything else (null, '', 'n/a', '12,5', '1.5d', 'Infinity')
+    becomes null.
+
+    Text made only of number characters is either a decimal number or not a
+    number at all, and `try_cast` tells the two apart; the character test
+    keeps out what a plain cast would also accept ('Infinity', '1.5d').  It
+    is a native expression, with no regular expression per row, and never
+    fails, whatever the session's ANSI setting.
     """
     c = F.col(col) if isinstance(col, str) else col
-    number = F.regexp_extract(c, DECIMAL_PATTERN, 1)
+    text = F.trim(c, F.lit(WHITE_SPACE))
+    numeric = (F.length(text) > 0) & (F.translate(text, NUMBER_CHARS, "") == "")
     return (
-        F.when(number != "", number.try_cast("double"))
-        .when(F.regexp_like(c, F.lit(NAN_PATTERN)), F.lit(float("nan")))
+        F.when(numeric, text.try_cast("double"))
+        .when(text == "NaN", F.lit(float("nan")))
         .otherwise(F.lit(None).cast("double"))
     )
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 
 from lakerefine.functions.dates import run_date_of, utc_day
 from lakerefine.functions.numbers import to_double
@@ -95,6 +97,35 @@ def test_to_double_accepts_decimals_only(spark):
             assert got[text] == want, text
 
 
+
+def _python_double(text):
+    """What to_double means, in plain Python: a decimal number with white
+    space around it, or the word NaN."""
+    if text is None:
+        return None
+    space = "[ \\t\\n\\x0b\\f\\r]*"
+    m = re.fullmatch(space + r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + space, text)
+    if m:
+        return float(m.group(1))
+    if re.fullmatch(space + "NaN" + space, text):
+        return math.nan
+    return None
+
+
+def test_to_double_agrees_with_a_plain_definition_on_random_text(spark):
+    rng = random.Random(11)
+    alphabet = list("0123456789+-.eE") + list(" \t\n\x0b\f\r\x01\x1c") + list("dfNaIn,_x")
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(20000)]
+    texts += ["NaN", " NaN\t", "nan", "Infinity", "1e400", "-0", "0x1p3", "\u0661\u0662", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = {r.i: r.v for r in df.select("i", to_double("s").alias("v")).collect()}
+    for i, text in enumerate(texts):
+        want = _python_double(text)
+        if want is not None and math.isnan(want):
+            assert got[i] is not None and math.isnan(got[i]), repr(text)
+        else:
+            assert got[i] == want, repr(text)
+
 def test_day_formats(spark):
     df = spark.createDataFrame([("20261201",), ("2026120",), (None,)], "d string")
     got = [r.r for r in df.select(run_date_of("d").alias("r")).collect()]
