@@ -59,7 +59,6 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-
 def place_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-over-day change of every published count."""
     return P.place_count_drift(published(spark, data_dir))

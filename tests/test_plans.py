@@ -3,6 +3,9 @@ runs without Python, and the deduplication combines before its shuffle."""
 
 from __future__ import annotations
 
+import re
+
+from lakerefine.operators import directory as Dir
 from lakerefine.operators import lookup as L
 from lakerefine.operators import refine as R
 from lakerefine.plans import cleaning
@@ -39,3 +42,10 @@ def test_lookup_prunes_day_partitions(spark, small_dir, tmp_path):
     text = plan(found)
     assert "PartitionFilters: [isnotnull(transaction_date" in text
     assert "PushedFilters: [IsNotNull(city), EqualTo(city,x)]" in text
+
+
+def test_listing_history_shuffles_silver_once_by_id(spark, small_dir, tmp_path):
+    silver = tb.stage(R.clean_listings(cleaning.bronze(spark, small_dir)), str(tmp_path / "silver"), ["transaction_date"])
+    text = plan(Dir.listing_history(silver))
+    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, ", text)) == 1
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
