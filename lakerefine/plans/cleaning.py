@@ -129,7 +129,6 @@ def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_count_quantiles(R.count_by_group(R.clean_listings(bronze(spark, data_dir))))
 
 
-
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that probably name the same venue, linked by phone or website."""
     return duplicate_groups(R.valid_listing_filter(bronze(spark, data_dir)))

@@ -12,7 +12,8 @@ Each micro-batch (a `foreachBatch` call) stores its responses and their page
 summaries in folders named after the batch id, decides which pulls it
 releases from the summaries of batches up to its own, and writes the released
 records and NDJSON files.  Page bodies never gather in one task; only the
-small summaries are re-read.  A batch replayed after a restart overwrites its
+small summaries are re-read, and bodies are read back only from the batch
+folders that hold a page of a pull being released.  A batch replayed after a restart overwrites its
 own folders and reads only earlier batches' releases, so records are neither
 lost nor repeated.
 """
@@ -81,12 +82,24 @@ class PageIngest:
             .where(F.coalesce(F.col("n"), F.lit(0)) == F.col("bad") - 1)
             .select("pull_id")
         )
-        self._release(spark, ready, batch_id, upto=batch_id)
-
-    def _release(self, spark: SparkSession, pulls: DataFrame, batch_id: int, upto: int | None) -> None:
+        # The batches holding a page of a released pull: one small number per
+        # batch, so the page bodies are read only from those batch folders.
+        holding = [r[0] for r in seen.join(ready, "pull_id", "left_semi").select("batch_id").distinct().collect()]
+        self._release(spark, ready, batch_id, upto=batch_id, batches=holding)
+
+    def _release(
+        self,
+        spark: SparkSession,
+        pulls: DataFrame,
+        batch_id: int,
+        upto: int | None,
+        batches: list[int] | None = None,
+    ) -> None:
         responses = self._read(spark, "responses", PAGE_SCHEMA)
         if upto is not None:
             responses = responses.where(F.col("batch_id") <= upto)
+        if batches is not None:
+            responses = responses.where(F.col("batch_id").isin(batches))
         chosen = responses.join(pulls, "pull_id", "left_semi").drop("batch_id")
         records = PG.daily_ingest(chosen, self.page_size)
         records.write.mode("overwrite").parquet(self._path("records", batch_id))
