@@ -1,12 +1,14 @@
 """Probable duplicate venues: ids linked by a shared phone or website.
 
 Links form a bipartite graph between ids and contact tokens.  Its connected
-components are found by min-label propagation: each round, every token takes
-the smallest label among its ids, then every id takes the smallest label
-among its tokens.  A round is two joins and two aggregations; the labels are
-checkpointed after each round so the lineage stays short, and rounds stop
-when no label changes.  The number of rounds grows with the graph's diameter,
-not with its size.  A token shared by a huge number of ids is a single
+components are found by min-label propagation with pointer jumping: each
+round, every token takes the smallest label among its ids, every id takes
+the smallest label among its tokens, and then the label of its label.  A
+round is three joins and two aggregations; the labels are checkpointed after
+each round so the lineage stays short, and rounds stop when no label
+changes.  Jumping lets a small label cross a long chain of ids in a number
+of rounds that grows with the logarithm of the chain's length rather than
+with the length itself.  A token shared by a huge number of ids is a single
 aggregation key, which Spark combines map-side, and the join against it is
 split by adaptive skew handling.
 """
@@ -44,7 +46,16 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     labels = links.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         token_label = links.join(labels, "id").groupBy("token").agg(F.min("label").alias("label"))
-        new = links.join(token_label, "token").groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        spread = links.join(token_label, "token").groupBy("id").agg(F.min("label").alias("label"))
+        # A label is an id of the same component, so its own label is a valid
+        # label too; taking it halves the distance a small label still has to
+        # travel along a chain.
+        hop = spread.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
+        new = (
+            spread.join(hop, "label", "left")
+            .select("id", F.least("label", F.coalesce("_hop", "label")).alias("label"))
+            .checkpoint()
+        )
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
         if changed.limit(1).count() == 0:
             return new

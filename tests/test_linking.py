@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from lakerefine.operators.linking import duplicate_groups
+from lakerefine.operators.linking import connected_components, duplicate_groups
 
 
 def brute_force(rows):
@@ -65,3 +65,12 @@ def test_long_chain_settles(spark):
                                    "id string, phone string, website_url string")
     got = {r.id: (r.group_id, r.group_size) for r in duplicate_groups(linked).collect()}
     assert set(got.values()) == {("n000", 40)}
+
+
+def test_a_long_chain_settles_in_few_rounds(spark):
+    # ids ordered so the smallest sits at the far end of a 100-link chain:
+    # label propagation alone would need about 100 rounds.
+    links = [(f"n{99 - i:03d}", f"t{i}") for i in range(100)] + [(f"n{99 - i:03d}", f"t{i + 1}") for i in range(100)]
+    df = spark.createDataFrame(links, "id string, token string")
+    got = {r.id: r.label for r in connected_components(df, max_rounds=15).collect()}
+    assert got == {f"n{i:03d}": "n000" for i in range(100)}
