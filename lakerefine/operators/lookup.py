@@ -9,7 +9,7 @@ split by which parameters they carry; each kind joins on exactly those keys
 against answers that are already cut to 100 rows per key.  The cut is a
 ranked window whose partial top-k runs before the shuffle, so a hot day or
 city never moves more than 100 rows per input partition.  Requests with no
-parameter share one global top-100, a frame of at most 100 rows.
+parameter share one global top-100, computed once as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -113,10 +113,21 @@ def batch_lookup(
     by_city = req.where(F.col("_date").isNull() & F.col("_city").isNotNull()).join(
         _top_per(counts, ["city"], n), F.col("_city") == F.col("city")
     )
-    # Every parameterless request gets the same global top-n: the right side
-    # has at most n rows, so this product grows only with the requests.
-    top = counts.orderBy(*[F.col(c).asc_nulls_last() for c in ANSWER_ORDER]).limit(n)
-    unfiltered = req.where(F.col("_date").isNull() & F.col("_city").isNull()).crossJoin(F.broadcast(top))
+    # Every parameterless request gets the same global top-n.  It is found
+    # once, as a scalar subquery holding an array of at most n rows, and each
+    # such request unpacks that array: no join at all.
+    answer_cols = ["transaction_date", "state_province", "brewery_type", "city", "brewery_count"]
+    top = (
+        counts.orderBy(*[F.col(c).asc_nulls_last() for c in ANSWER_ORDER])
+        .limit(n)
+        .agg(F.collect_list(F.struct(*answer_cols)).alias("rows"))
+        .scalar()
+    )
+    unfiltered = (
+        req.where(F.col("_date").isNull() & F.col("_city").isNull())
+        .select("request_id", *keep, F.explode(top).alias("_row"))
+        .select("request_id", *keep, *[F.col(f"_row.{c}").alias(c) for c in answer_cols])
+    )
     parts = [both, by_date, by_city, unfiltered]
     result = parts[0].select(*out_cols)
     for p in parts[1:]:
