@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.functions.dates import utc_day
+from lakerefine.functions.json_text import is_one_json_value
 from lakerefine.schemas import BRONZE_FIELDS
 
 PAGE_SIZE = 200
@@ -27,8 +28,9 @@ FULL, SHORT, EMPTY, ERROR = "full", "short", "empty", "error"
 def classify_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One small row per distinct page request, bodies left behind:
     pull_id, page, requested_at, `elements` (array length, null when the
-    body is no JSON array) and `kind` (full, short, empty or error)."""
-    ok = (F.col("status_code") == 200) & F.col("body").isNotNull()
+    body is not exactly one JSON array) and `kind` (full, short, empty or
+    error)."""
+    ok = (F.col("status_code") == 200) & F.col("body").isNotNull() & is_one_json_value(F.col("body"))
     elements = F.when(ok, F.json_array_length("body")).cast("int")
     rows = pages.select("pull_id", "page", "requested_at", elements.alias("elements")).distinct()
     e = F.col("elements")
@@ -137,11 +139,12 @@ def pull_receipts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def explode_records(pages_with_body: DataFrame) -> DataFrame:
     """One row per array element of each page body: `position` (0-based)
-    and `record`, the element's JSON text.  Bodies that are not JSON arrays
-    give no rows."""
+    and `record`, the element's JSON text.  Bodies that are not exactly one
+    JSON array give no rows."""
+    body = F.col("body")
     return pages_with_body.select(
         *[c for c in pages_with_body.columns if c != "body"],
-        F.posexplode(F.from_json("body", "array<string>")).alias("position", "record"),
+        F.posexplode(F.when(is_one_json_value(body), F.from_json(body, "array<string>"))).alias("position", "record"),
     )
 
 

@@ -7,8 +7,11 @@ import json
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from lakerefine.functions.json_text import is_one_json_value
 from lakerefine.sources import ndjson as N
+from lakerefine.sources import pages as PG
 from lakerefine.sources.pages import KNOWN_KEYS
 
 SPACE = " \t\n\x0b\f\r"
@@ -106,3 +109,35 @@ def test_unknown_fields_match_python(spark, odd_dir):
     got = {(r.transaction_date, r.field_name): [r.lines, set(r.value_types)] for r in N.unknown_field_report(df).collect()}
     assert got == {k: list(v) for k, v in want.items()}
     assert got[("20990101", "rating")] == [2, {"number", "string"}]
+
+
+# Texts made up for the test: single values, and values with more after them.
+VALUE_TEXTS = [
+    "[]", "[1, 2]", ' [{"a": "]"}] ', "{}", '"s"', "3", "null", "true",
+    "[1] x", "[1],[2]", "[1]]", '{"a":1}{"b":2}', "[1", "", "  ", "nul", "[1]\n[2]",
+]
+
+
+def test_one_json_value_agrees_with_python(spark):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(VALUE_TEXTS)] + [(len(VALUE_TEXTS), None)], "i int, t string")
+    got = {r.i: r.ok for r in df.select("i", is_one_json_value(F.col("t")).alias("ok")).collect()}
+    for i, text in enumerate(VALUE_TEXTS):
+        try:
+            json.loads(text.strip(SPACE))
+            want = True
+        except ValueError:
+            want = False
+        assert got[i] is want, repr(text)
+    assert got[len(VALUE_TEXTS)] is None
+
+
+def test_a_page_body_with_text_after_the_array_is_an_error(spark):
+    # Page responses made up for the test.
+    pages = spark.createDataFrame(
+        [(1, 1, 200, "[{}, {}]"), (1, 2, 200, "[{}] junk"), (1, 3, 200, "[]"), (1, 4, 200, "[{}],[{}]")],
+        "pull_id long, page int, status_code int, body string",
+    ).withColumn("requested_at", F.current_timestamp())
+    kinds = {r.page: r.kind for r in PG.classify_pages(pages, page_size=2).collect()}
+    assert kinds == {1: PG.FULL, 2: PG.ERROR, 3: PG.EMPTY, 4: PG.ERROR}
+    records = PG.explode_records(pages).groupBy("page").count().collect()
+    assert {r.page: r["count"] for r in records} == {1: 2}
