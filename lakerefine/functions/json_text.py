@@ -19,5 +19,6 @@ def is_one_json_value(text: Column) -> Column:
     no text can hold its own digest.
     """
     digest = F.sha2(text, 256)
-    probe = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    return F.when(text.isNotNull(), F.coalesce(F.try_variant_get(probe, "$[1]", "string") == digest, F.lit(False)))
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    # get_json_object streams past the first element without building it.
+    return F.when(text.isNotNull(), F.coalesce(F.get_json_object(wrapped, "$[1]") == digest, F.lit(False)))

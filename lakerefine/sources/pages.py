@@ -137,14 +137,18 @@ def pull_receipts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def explode_records(pages_with_body: DataFrame) -> DataFrame:
+def explode_records(pages_with_body: DataFrame, checked: bool = False) -> DataFrame:
     """One row per array element of each page body: `position` (0-based)
     and `record`, the element's JSON text.  Bodies that are not exactly one
-    JSON array give no rows."""
+    JSON array give no rows; `checked` says the bodies were already found to
+    be single arrays (kept pages), so they are not checked again."""
     body = F.col("body")
+    array = F.from_json(body, "array<string>")
+    if not checked:
+        array = F.when(is_one_json_value(body), array)
     return pages_with_body.select(
         *[c for c in pages_with_body.columns if c != "body"],
-        F.posexplode(F.when(is_one_json_value(body), F.from_json(body, "array<string>"))).alias("position", "record"),
+        F.posexplode(array).alias("position", "record"),
     )
 
 
@@ -184,7 +188,7 @@ def ingest_records(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     pull's day.  Columns: pull_id, page, position, transaction_date,
     record (the element's JSON text)."""
     kept = kept_pages(pages, page_size)
-    exploded = explode_records(kept.select("pull_id", "page", "transaction_date", "body"))
+    exploded = explode_records(kept.select("pull_id", "page", "transaction_date", "body"), checked=True)
     return exploded.select(
         "pull_id", "page", F.col("position").cast("int").alias("position"), "transaction_date", "record"
     )
