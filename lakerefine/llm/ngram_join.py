@@ -13,8 +13,8 @@ unique shingles exceed what the threshold leaves free drops out before any
 pair is formed.
 
 Groups of near copies would give a quadratic number of pairs.  They are
-linked in two steps instead: first every group is compared with one central
-partner per prefix shingle, which connects nearly all copies; then only pairs
+linked in two steps instead: first every group is compared with the most
+central partner it shares a prefix shingle with, which connects most copies; then only pairs
 that are still in different components are compared.  Every pair at or above
 the threshold therefore ends in one component.
 """
@@ -58,19 +58,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     members = variants.select("id", "group_key").join(groups, "group_key").where("members > 1").select("group", "id")
     postings = staged(
         variants.join(groups.select(F.col("group").alias("id")), "id", "left_semi").select(
-            F.col("id").alias("group"), "size", "shared", F.explode("prefix").alias("token")
-        ),
+            F.col("id").alias("group"), "size", "shared", F.posexplode("prefix").alias("place", "token")
+        ).select("group", "size", "shared", (F.col("shared") - F.col("place")).alias("left"), "token"),
         "postings",
     )
     central = staged(
         postings.groupBy("token")
-        .agg(F.min(F.struct(F.expr("size - shared").alias("unique"), "group", "size", "shared")).alias("c"), F.count("*").alias("k"))
+        .agg(F.min(F.struct(F.expr("size - shared").alias("unique"), "group", "size", "left")).alias("c"), F.count("*").alias("k"))
         .where("k > 1")
-        .select("token", F.col("c.group").alias("group2"), F.col("c.size").alias("size2"), F.col("c.shared").alias("shared2")),
+        .select("token", "c.unique", F.col("c.group").alias("group2"), F.col("c.size").alias("size2"), F.col("c.left").alias("left2")),
         "central",
     )
     stars = postings.join(central, "token").where((F.col("group") != F.col("group2")) & _can_reach(percent))
-    pairs = stars.select("group", "group2").distinct()
+    pairs = stars.groupBy("group").agg(F.min(F.struct("unique", "group2")).alias("c")).select("group", "c.group2")
     inside = members.where("id != group").select(F.col("group").alias("a"), F.col("id").alias("b"))
     links = staged(_verified(_expanded(pairs, members).unionByName(inside), alike, percent), "links")
     joined = staged(components(links), "joined")
@@ -78,7 +78,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     labelled = _labelled(postings, joined, "group")
     open_tokens = labelled.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
     across = staged(labelled.join(open_tokens.select("token"), "token", "left_semi"), "across")
-    other = across.select("token", *(F.col(c).alias(f"{c}2") for c in ("group", "size", "shared", "component")))
+    other = across.select("token", *(F.col(c).alias(f"{c}2") for c in ("group", "size", "left", "component")))
     pairs = (
         across.join(other, "token")
         .where((F.col("component") < F.col("component2")) & _can_reach(percent))
@@ -149,8 +149,9 @@ def shingle_sets(docs: DataFrame, id_column: str, text: str, n: int, percent: in
 
 
 def _can_reach(percent: int) -> Column:
-    """Whether the shared shingles of two groups are enough for the threshold."""
-    return F.expr(f"(100 + {percent}) * least(shared, shared2) >= {percent} * (size + size2)")
+    """Whether two groups can reach the threshold if this is the first shingle
+    they share: only the shared shingles from here on can be in both."""
+    return F.expr(f"(100 + {percent}) * least(left, left2) >= {percent} * (size + size2)")
 
 
 def _labelled(df: DataFrame, joined: DataFrame, column: str) -> DataFrame:
