@@ -207,7 +207,8 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text: str
                     names=["id", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
-    joined = suspects.join(merged, "id", "left")
+    settled = suspects.where("length(open) = 0").withColumn("keys", F.lit(None).cast("binary"))
+    joined = suspects.where("length(open) > 0").join(merged, "id", "left").unionByName(settled)
     return joined.mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
 
 

@@ -111,7 +111,7 @@ def shared_keys(
     ship_package()
     session = docs.sparkSession
     partitions = int(session.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(16, max(6, (4 * partitions - 1).bit_length()))
+    bits = min(16, max(6, (partitions - 1).bit_length()))
     n_buckets = 1 << bits
     kind = "<u8" if exact else "<u4"
 
