@@ -11,5 +11,5 @@ from lakerefine.session import new_scratch_path
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once under the shared scratch folder and read it from there."""
     path = new_scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
