@@ -150,10 +150,11 @@ def approx_distinct_by_place(bronze: DataFrame, lg_config_k: int = 14) -> DataFr
     merged = keyed.groupBy("state_key", "city_key").agg(
         F.hll_union_agg("sketch", True).alias("sketch")
     )
+    # The estimate of a merged sketch does not depend on the order its rows came in.
     return merged.select(
         "state_key",
         "city_key",
-        F.coalesce(F.hll_sketch_estimate("sketch").cast("double"), F.lit(0.0)).alias("distinct_ids"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).cast("double"), F.lit(0.0)).alias("distinct_ids"),
     )
 
 
@@ -181,16 +182,23 @@ def rejection_summary(rejected: DataFrame) -> DataFrame:
 
 
 def place_count_drift(counts: DataFrame) -> DataFrame:
-    """For each published count row, the previous published day's count of
-    the same (type, state, city) and the change; a group new on a day has no
-    previous count.  Groups hold one row per day, so each window partition
-    is bounded by the number of days."""
+    """For each published day but the first, every (type, state, city) counted
+    on that day or on the published day before, with both counts and the
+    change: a place that appears or disappears has 0 on the other day.  Places
+    of the first day have no previous count."""
     key = ["brewery_type", "state_province", "city"]
-    w = Window.partitionBy(*key).orderBy("transaction_date")
-    return counts.select(
-        "transaction_date",
-        *key,
-        "brewery_count",
-        F.lag("transaction_date").over(w).alias("previous_date"),
-        F.lag("brewery_count").over(w).alias("previous_count"),
-    ).withColumn("change", F.col("brewery_count") - F.col("previous_count"))
+    order = Window.orderBy("transaction_date")
+    # One row per published day.
+    days = counts.select("transaction_date").distinct()
+    days = days.select("transaction_date", F.lead("transaction_date").over(order).alias("next_date"), F.lag("transaction_date").over(order).alias("previous_date"))
+    now = counts.select("transaction_date", *key, "brewery_count")
+    before = (
+        counts.join(days.where("next_date is not null").select("transaction_date", "next_date"), "transaction_date")
+        .select(F.col("next_date").alias("transaction_date"), *key, F.col("brewery_count").alias("previous_count"))
+    )
+    both = now.join(before, ["transaction_date", *key], "full").join(days.select("transaction_date", "previous_date"), "transaction_date")
+    count = F.coalesce("brewery_count", F.lit(0)).cast("bigint")
+    previous = F.when(F.col("previous_date").isNotNull(), F.coalesce("previous_count", F.lit(0))).cast("bigint")
+    return both.select(
+        "transaction_date", *key, count.alias("brewery_count"), "previous_date", previous.alias("previous_count"), (count - previous).alias("change")
+    )

@@ -14,4 +14,4 @@ gold_rules AS (SELECT transaction_date, count(*) AS row_count,
   count(*) FILTER (WHERE city IS NULL) AS v_city
 FROM counts GROUP BY transaction_date),
 published_silver AS (SELECT c.* FROM clean c JOIN silver_rules s USING (transaction_date) WHERE s.v_pk + s.v_name + s.v_lon + s.v_lat + s.v_phone = 0)
-SELECT id, name, brewery_type, address_1, nullif(city, '') AS city, nullif(state_province, '') AS state_province, country, longitude, latitude, phone, website_url, transaction_date FROM published_silver
+SELECT id, name, brewery_type, address_1, city, state_province, country, longitude, latitude, phone, website_url, transaction_date FROM published_silver

@@ -235,6 +235,10 @@ def summary_days(
         report.unpersist()
 
 
+class NothingToCountError(ValueError):
+    """A day has no silver rows, so no counts are published for it."""
+
+
 def summary_job(
     spark: SparkSession,
     lake: Lake,
@@ -258,7 +262,7 @@ def summary_job(
             f for rows in outcome.failed.values() for f in rows
         ])
     if as_run_date(day) not in outcome.published:
-        raise ValueError(f"no silver rows to count for {as_run_date(day)}")
+        raise NothingToCountError(f"no silver rows to count for {as_run_date(day)}")
     return _declared(outcome.published_rows(), lake.gold)
 
 

@@ -63,7 +63,7 @@ def summary_job(spark: SparkSession, data_dir: str, day: str | None = None) -> D
     try:
         silver = J.clean_job(spark, rows, lake, day)
         return J.summary_job(spark, lake, day, silver=silver)
-    except Q.QualityGateError:
+    except (Q.QualityGateError, J.NothingToCountError):
         return J.empty_gold(spark)
 
 
@@ -72,25 +72,31 @@ def summary_job_history(spark: SparkSession, data_dir: str, day: str | None = No
     rows = bronze(spark, data_dir)
     day = day or latest_day(rows)
     lake = fresh_lake(spark, "history")
-    J.clean_days(spark, rows.where(F.col("transaction_date") <= as_bronze_day(day)), lake)
+    cleaned = J.clean_days(spark, rows.where(F.col("transaction_date") <= as_bronze_day(day)), lake)
+    if not cleaned.published:
+        return J.empty_gold(spark)
     try:
-        return J.summary_job(spark, lake, day, scope="history")
-    except Q.QualityGateError:
+        return J.summary_job(spark, lake, day, scope="history", silver=cleaned.published_rows())
+    except (Q.QualityGateError, J.NothingToCountError):
         return J.empty_gold(spark)
 
 
 def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every bronze day; read back the silver table."""
+    """Clean every bronze day into the silver table; return the rows published.
+
+    They come from the staged copy, where an empty city differs from a null
+    one; the names of partition folders cannot tell the two apart.
+    """
     lake = fresh_lake(spark, "backfill-silver")
-    J.clean_days(spark, bronze(spark, data_dir), lake)
-    return _silver_columns(tb.read_table(spark, lake.silver))
+    cleaned = J.clean_days(spark, bronze(spark, data_dir), lake)
+    return _silver_columns(cleaned.published_rows()) if cleaned.published else J.empty_silver(spark)
 
 
 def backfill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and count every bronze day; read back the summary table."""
+    """Clean and count every bronze day; return the counts published."""
     lake = fresh_lake(spark, "backfill-gold")
-    J.backfill(spark, bronze(spark, data_dir), lake)
-    return _gold_columns(tb.read_table(spark, lake.gold))
+    _, counted = J.backfill(spark, bronze(spark, data_dir), lake)
+    return _gold_columns(counted.published_rows()) if counted.published else J.empty_gold(spark)
 
 
 def write_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,10 @@ def request_page(url: str, timeout: float) -> tuple[int | None, str | None]:
         return None, None
 
 
+class PartialPullError(RuntimeError):
+    """A pull ended at a failed page, so it may lack records."""
+
+
 class PageRange(InputPartition):
     def __init__(self, pages: list[int]):
         super().__init__(pages)
@@ -116,14 +120,20 @@ def fetch_pull(
     wave: int = 16,
     per_page: int = PG.PAGE_SIZE,
     timeout: float = 10.0,
-    max_waves: int = 100_000,
+    on_error: str = "raise",
 ) -> DataFrame:
     """Fetch one pull in waves of `wave` parallel page requests until a wave
-    holds its end; return the staged capture rows of all waves fetched."""
+    holds its end; return the staged capture rows of all waves fetched.
+
+    A pull that ends at a failed page raises `PartialPullError`; with
+    `on_error="truncate"` it keeps the pages before that one.
+    """
+    if on_error not in ("raise", "truncate"):
+        raise ValueError(f"on_error is 'raise' or 'truncate', not {on_error!r}")
     register(spark)
     root = new_scratch_path(spark, f"feed-{pull_id}")
     first = 1
-    for _ in range(max_waves):
+    while True:
         rows = (
             spark.read.format("paged_feed")
             .option("url", url)
@@ -137,12 +147,15 @@ def fetch_pull(
         rows.write.mode("errorifexists").parquet(f"{root}/first_page={first}")
         staged = spark.read.schema(CAPTURE_SCHEMA).parquet(f"{root}/first_page={first}")
         summary = PG.classify_pages(staged, per_page)
-        if summary.where(F.col("kind") != PG.FULL).limit(1).count():
+        end = summary.where(F.col("kind") != PG.FULL).orderBy("page").first()
+        if end:
             break
         first += wave
+    if end["kind"] == PG.ERROR and on_error == "raise":
+        raise PartialPullError(f"pull {pull_id} failed at page {end['page']}")
     return spark.read.schema(CAPTURE_SCHEMA).option("basePath", root).parquet(root).drop("first_page")
 
 
-def fetch_records(spark: SparkSession, url: str, pull_id: int, **kwargs) -> DataFrame:
+def fetch_records(spark: SparkSession, url: str, pull_id: int, per_page: int = PG.PAGE_SIZE, **kwargs) -> DataFrame:
     """The records the pull keeps, with the sixteen bronze fields."""
-    return PG.daily_ingest(fetch_pull(spark, url, pull_id, **kwargs))
+    return PG.daily_ingest(fetch_pull(spark, url, pull_id, per_page=per_page, **kwargs), per_page)

@@ -152,11 +152,12 @@ def explode_records(pages_with_body: DataFrame, checked: bool = False) -> DataFr
     )
 
 
-def record_fields(record: Column, fields=BRONZE_FIELDS) -> list[Column]:
-    """The named fields of a record's JSON text: strings as they are,
-    numbers as their JSON text, absent or null keys null."""
+def with_record_fields(df: DataFrame, record: str, fields=BRONZE_FIELDS) -> DataFrame:
+    """`df` with the named fields of the JSON text in column `record`: strings
+    as they are, numbers as their JSON text, absent or null keys null.  Each
+    text is parsed once."""
     parsed = F.from_json(record, ", ".join(f"`{f}` string" for f in fields))
-    return [parsed[f].alias(f) for f in fields]
+    return df.withColumn("_parsed", parsed).select(*df.columns, *(F.col("_parsed")[f].alias(f) for f in fields))
 
 
 KNOWN_KEYS = BRONZE_FIELDS + ["transaction_date"]
@@ -197,7 +198,7 @@ def ingest_records(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def daily_ingest(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Landed bronze records of every pull, with the sixteen text fields."""
     recs = ingest_records(pages, page_size)
-    return recs.select("pull_id", "page", "position", "transaction_date", *record_fields(F.col("record")))
+    return with_record_fields(recs, "record").drop("record")
 
 
 def stamp_ingest_date(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -212,9 +213,15 @@ def stamped_line(record: Column, day: Column) -> Column:
 
     Unknown and nested keys and nulls are kept; only the date is replaced.
     """
-    as_map = F.from_json(record, "map<string,variant>")
+    entries = F.map_entries(F.from_json(record, "map<string,variant>"))
+    keys = F.transform(entries, lambda e: e["key"])
+    # Of a repeated key the last value counts, as in any JSON parser.
+    last = F.filter(
+        entries,
+        lambda e, i: (e["key"] != "transaction_date") & ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]),
+    )
     stamp = F.create_map(F.lit("transaction_date"), F.parse_json(F.concat(F.lit('"'), day, F.lit('"'))))
-    return F.to_json(F.map_concat(F.map_filter(as_map, lambda k, v: k != "transaction_date"), stamp))
+    return F.to_json(F.map_concat(F.map_from_entries(last), stamp))
 
 
 def landing_lines(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
