@@ -55,7 +55,7 @@ class Anchors:
         at = np.arange(n)
         self.fits = at + length <= self.end
         if n < length:
-            self.smallest = self.picked = np.zeros(0, np.int64)
+            self.smallest, self.picked = np.zeros(0, np.uint64), np.zeros(0, np.int64)
             self.gram_hashes = np.zeros(0, np.uint64)
             return
         at = at[: n - gram + 1]
