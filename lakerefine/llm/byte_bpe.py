@@ -19,10 +19,12 @@ from __future__ import annotations
 import base64
 import gc
 from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -203,6 +205,37 @@ class StreamDecoder:
         return started
 
 
+class Vocabulary:
+    """A vocabulary and the ids of the pieces encoded with it so far.
+
+    As a broadcast value it lives on in a Python worker, so the tasks that the
+    worker runs one after another send each word through the transducer once.
+    """
+
+    def __init__(self, path: str):
+        self.ranks = read_ranks(path)
+
+    @cached_property
+    def ids(self) -> Remembered:
+        transducer = Transducer(self.ranks)
+        return Remembered(lambda piece: np.array(transducer.encode(piece.encode()), "<u4").tobytes(), most=800_000)
+
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
+
+
+@lru_cache(maxsize=8)
+def _shipped(context: SparkContext, path: str, changed: int) -> Broadcast:
+    """One broadcast for encoding and decoding, as workers take turns at both."""
+    return context.broadcast(Vocabulary(path))
+
+
+def _vocabulary(df: DataFrame, path: str) -> Broadcast:
+    ship_package()
+    return _shipped(df.sparkSession.sparkContext, path, Path(path).stat().st_mtime_ns)
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", column: str = "ids") -> DataFrame:
     """`docs` with the token ids of each text in `column`.
 
@@ -211,13 +244,11 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", column: str = "
     text are ordinary text.  Null and empty texts give an empty value.  All
     rows and columns are kept; a column already named `column` is replaced.
     """
-    ship_package()
-    shipped = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    shipped = _vocabulary(docs, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.disable()  # millions of small tuples without cycles: collecting them would take half the time
-        transducer, split = Transducer(shipped.value), splitter()
-        known = Remembered(lambda piece: np.array(transducer.encode(piece.encode()), "<u4").tobytes())
+        known, split = shipped.value.ids, splitter()
         for batch in batches:
             for part in chunks(batch, text):
                 ids = [b"".join(map(known.__getitem__, split(v.as_py() or ""))) for v in part.column(text)]
@@ -230,12 +261,11 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", column: str = "
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", column: str = "decoded") -> DataFrame:
     """`encoded` with the text of the token ids in `column`; null ids give an
     empty text.  Bytes that are no UTF-8 become replacement characters."""
-    ship_package()
-    shipped = encoded.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    shipped = _vocabulary(encoded, vocabulary)
     block = 1 << 16
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shipped.value.items()}
+        tokens = shipped.value.tokens
 
         def text_of(value: bytes) -> str:
             stream, numbers = StreamDecoder(), np.frombuffer(value, "<u4").tolist()
