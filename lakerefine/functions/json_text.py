@@ -20,5 +20,8 @@ def is_one_json_value(text: Column) -> Column:
     """
     digest = F.sha2(text, 256)
     wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    # get_json_object streams past the first element without building it.
-    return F.when(text.isNotNull(), F.coalesce(F.get_json_object(wrapped, "$[1]") == digest, F.lit(False)))
+    # get_json_object streams past the first element without building it, but
+    # takes single-quoted text; only values with an apostrophe are parsed strictly.
+    strict = F.get(F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"}), F.lit(1))
+    second = F.when(F.contains(text, F.lit("'")), strict).otherwise(F.get_json_object(wrapped, "$[1]"))
+    return F.when(text.isNotNull(), F.coalesce(second == digest, F.lit(False)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakerefine.operators import lookup as L
 from lakerefine.operators import profile as P
@@ -10,10 +11,14 @@ from lakerefine.plans.cleaning import bronze
 from lakerefine.session import materialize, read_input
 
 
-def published(spark: SparkSession, data_dir: str) -> DataFrame:
+def published(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """The counts every bronze day publishes (snapshot scope), materialised
-    once in the checkpoint folder like the published table they stand for."""
-    return materialize(L.published_counts(bronze(spark, data_dir)))
+    once in the checkpoint folder like the published table they stand for.
+    With a `date`, only that day's rows are read, cleaned and counted."""
+    rows = bronze(spark, data_dir)
+    if date:
+        rows = rows.where(F.col("transaction_date") == date.replace("-", ""))
+    return materialize(L.published_counts(rows))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +27,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_lookup(spark: SparkSession, data_dir: str, date: str | None = None, city: str | None = None) -> DataFrame:
     """At most 100 published count rows matching the optional day and city."""
-    return L.lookup(published(spark, data_dir), date, city)
+    return L.lookup(published(spark, data_dir, date), date, city)
 
 
 def batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,36 +114,26 @@ def write_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tb.read_table(spark, lake.gold).select(*lake.gold.table_columns)
 
 
-def restart_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every day, stop a run of one day part way through its write,
-    rerun that day and another one, and return the silver table.
+def leave_half_written(spark: SparkSession, rows: DataFrame, lake: J.Lake, day: str) -> None:
+    """Put the table in the state that a run of `day` leaves when it stops
+    while its files are being moved into place: places are written in order,
+    so the files of the first ones are there, beside those of the run before."""
+    clean = R.clean_listings(rows.where(F.col("transaction_date") == as_bronze_day(day)))
+    middle = clean.agg(F.percentile_approx(F.ascii("city"), 0.5)).first()[0]
+    tb.append(spark, clean.where(F.ascii("city") <= middle), lake.silver)
 
-    The stop is a task failure raised inside the write of the newest
-    published day; the rerun must leave exactly one clean copy of that day.
-    """
+
+def restart_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every day, stop a run of the newest published day part way
+    through its write, rerun that day and another one, and return the silver
+    table's rows.  The rerun must leave exactly one clean copy of each day."""
     rows = bronze(spark, data_dir)
     lake = fresh_lake(spark, "restart")
     first = J.clean_days(spark, rows, lake)
     if first.published:
         day = first.published[-1]
-        staged = tb.stage(
-            R.clean_listings(rows.where(F.col("transaction_date") == as_bronze_day(day))),
-            new_scratch_path(spark, "interrupted"),
-            ["transaction_date"],
-        )
-        cut = staged.withColumn(
-            "id",
-            F.when(F.spark_partition_id() > 0, F.raise_error(F.lit("run stopped during write"))).otherwise(F.col("id")),
-        )
-        try:
-            tb.replace_days(spark, cut, lake.silver, [day])
-        except Exception:  # the simulated stop surfaces as a failed Spark job
-            pass
-        for pending in J.pending_days(spark, rows, lake) + [day, first.published[0]]:
-            try:
-                J.clean_job(spark, rows, lake, pending)
-            except Q.QualityGateError:
-                pass
+        leave_half_written(spark, rows, lake, day)
+        J.clean_days(spark, rows, lake, [*J.pending_days(spark, rows, lake), day, first.published[0]])
     return _silver_columns(tb.read_table(spark, lake.silver))
 
 

@@ -26,13 +26,18 @@ FULL, SHORT, EMPTY, ERROR = "full", "short", "empty", "error"
 
 
 def classify_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One small row per distinct page request, bodies left behind:
-    pull_id, page, requested_at, `elements` (array length, null when the
-    body is not exactly one JSON array) and `kind` (full, short, empty or
-    error)."""
+    """One small row per page of a pull, bodies left behind: pull_id, page,
+    requested_at, `elements` (array length, null when the body is not exactly
+    one JSON array), `body_key` (a hash of the body) and `kind` (full, short,
+    empty or error).
+
+    A page requested again counts once, with the response to its latest
+    request: a client asks again only when it could not use what it got.
+    """
     ok = (F.col("status_code") == 200) & F.col("body").isNotNull() & is_one_json_value(F.col("body"))
     elements = F.when(ok, F.json_array_length("body")).cast("int")
-    rows = pages.select("pull_id", "page", "requested_at", elements.alias("elements")).distinct()
+    response = F.struct("requested_at", elements.alias("elements"), F.xxhash64("body").alias("body_key"))
+    rows = pages.groupBy("pull_id", "page").agg(F.max(response).alias("response")).select("pull_id", "page", "response.*")
     e = F.col("elements")
     kind = (
         F.when(e.isNull(), F.lit(ERROR))
@@ -103,11 +108,12 @@ def kept_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         "page",
         "requested_at",
         "elements",
+        "body_key",
         stop.alias("stop_reason"),
         utc_day("last_read_at").alias("transaction_date"),
     )
-    bodies = pages.select("pull_id", "page", "requested_at", "body").join(keys, ["pull_id", "page", "requested_at"])
-    return bodies.dropDuplicates(["pull_id", "page", "requested_at"])
+    bodies = pages.select("pull_id", "page", "body", F.xxhash64("body").alias("body_key"))
+    return bodies.join(keys, ["pull_id", "page", "body_key"]).dropDuplicates(["pull_id", "page"]).drop("body_key")
 
 
 def pull_receipts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -187,9 +193,11 @@ def page_records(pages: DataFrame) -> DataFrame:
 def ingest_records(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The records a pull lands: kept pages exploded, stamped with the
     pull's day.  Columns: pull_id, page, position, transaction_date,
-    record (the element's JSON text)."""
+    record (the element's JSON text).  An element that is not a JSON object
+    has no fields and is no record; it still counts for the page's length."""
     kept = kept_pages(pages, page_size)
     exploded = explode_records(kept.select("pull_id", "page", "transaction_date", "body"), checked=True)
+    exploded = exploded.where(F.ltrim("record").startswith("{"))
     return exploded.select(
         "pull_id", "page", F.col("position").cast("int").alias("position"), "transaction_date", "record"
     )
