@@ -42,7 +42,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes pieces of bytes; transitions are determinised on first use."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 100_000):
         self.ranks, self.most_states = ranks, most_states
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.halves = self._halves()
@@ -118,7 +118,7 @@ class Transducer:
                 due_left, a = min(due_left, a), parts_a[1]
             else:
                 due_right, b = min(due_right, b), parts_b[0]
-        if len(self.fit) > 2_000_000:
+        if len(self.fit) > 500_000:
             self.fit.clear()
         self.fit[left << 32 | right] = good
         return good
@@ -218,7 +218,7 @@ class Vocabulary:
     @cached_property
     def ids(self) -> Remembered:
         transducer = Transducer(self.ranks)
-        return Remembered(lambda piece: np.array(transducer.encode(piece.encode()), "<u4").tobytes(), most=800_000)
+        return Remembered(lambda piece: np.array(transducer.encode(piece.encode()), "<u4").tobytes(), most=500_000)
 
     @cached_property
     def tokens(self) -> dict[int, bytes]:
