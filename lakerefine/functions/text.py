@@ -17,9 +17,9 @@ module is imported; nothing is typed in by hand except the replacements.
 from __future__ import annotations
 
 import functools
+import json
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,13 +111,50 @@ def fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(one_from + dropped), "".join(one_to), tuple(expansions)
 
 
+#: Hangul syllables are numbered by their first, middle and last letter.
+FIRST_SYLLABLE, LAST_SYLLABLE = 0xAC00, 0xD7A3
+_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+_TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
+
+
+@functools.lru_cache(maxsize=1)
+def rare_folds() -> dict[str, str]:
+    """Characters outside the Latin blocks that fold to several characters,
+    such as Roman numerals and squared units; Hangul syllables follow a rule."""
+    found = {}
+    for cp in range(0x300, 0x110000):
+        if _is_latin_block(cp) or FIRST_SYLLABLE <= cp <= LAST_SYLLABLE or not unicodedata.decomposition(chr(cp)):
+            continue
+        folded = fold_char(chr(cp))
+        if len(folded) > 1:
+            found[chr(cp)] = folded
+    return found
+
+
+def _fold_rare(text: Column) -> Column:
+    """The text with its rare characters folded one by one."""
+    table = F.from_json(F.lit(json.dumps(rare_folds())), "map<string,string>")
+
+    def fold(ch: Column) -> Column:
+        number = F.ascii(ch) - FIRST_SYLLABLE
+        lead, vowel, tail = F.floor(number / 588), F.floor(number % 588 / 28), number % 28
+
+        def letter(letters: str, at: Column) -> Column:
+            return F.substring(F.lit(letters), at.cast("int"), F.lit(1))
+
+        last = F.when(tail > 0, letter(_TAILS, tail)).otherwise("")
+        syllable = F.concat(letter(_LEADS, lead + 1), letter(_VOWELS, vowel + 1), last)
+        return F.when(number.between(0, LAST_SYLLABLE - FIRST_SYLLABLE), syllable).otherwise(F.coalesce(F.try_element_at(table, ch), ch))
+
+    return F.array_join(F.transform(F.split(text, ""), fold), "")
+
+
 def ascii_fold(col: Column | str) -> Column:
     """Fold a text column to Latin letters, keeping case and white space.
 
-    Null stays null.  Characters of other scripts keep their base letters
-    (Greek and Cyrillic lose their accents); multi-letter compatibility forms
-    outside the Latin blocks (Hangul syllables, squared units) are kept as
-    they are.  `ascii_fold_exact` covers those through an Arrow UDF.
+    Null stays null.  Characters of other scripts keep their base letters:
+    Greek and Cyrillic lose their accents, Hangul syllables become letters.
     """
     c = F.col(col) if isinstance(col, str) else col
     matching, replacement, expansions = fold_tables()
@@ -128,7 +165,9 @@ def ascii_fold(col: Column | str) -> Column:
     # replace chain; deleting those characters with one translate and
     # comparing lengths decides, which is far cheaper than a regex.
     has_expansion = F.length(F.translate(c, "".join(src for src, _ in expansions), "")) != F.length(c)
-    return F.translate(F.when(has_expansion, expanded).otherwise(c), matching, replacement)
+    folded = F.translate(F.when(has_expansion, expanded).otherwise(c), matching, replacement)
+    # Most texts are plain ASCII by now, which their length in bytes shows.
+    return F.when(F.octet_length(folded) > F.length(folded), _fold_rare(folded)).otherwise(folded)
 
 
 def place_key(col: Column | str) -> Column:
@@ -152,21 +191,3 @@ def is_blank(col: Column | str) -> Column:
     """True for '' or white space only; null for null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_like(c, F.lit(r"^\s*$"))
-
-
-def ascii_fold_exact(col: Column | str) -> Column:
-    """The fold for any input, multi-letter forms of every script included.
-
-    Runs Python's `unicodedata` in an Arrow-batched pandas UDF; use it when
-    place names may hold such forms, at the price of a Python stage.
-    """
-    from lakerefine.tasks import ship_package
-
-    ship_package()
-
-    @F.pandas_udf("string")
-    def _fold(s: pd.Series) -> pd.Series:
-        return s.map(fold_text, na_action="ignore")
-
-    c = F.col(col) if isinstance(col, str) else col
-    return _fold(c)

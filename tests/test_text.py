@@ -140,3 +140,10 @@ def test_utc_day_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
+
+
+def test_fold_equals_the_python_fold_for_every_character(spark):
+    points = [c for c in range(1, 0x110000) if not 0xD800 <= c <= 0xDFFF and (c < 0x30000 or 0xE0000 <= c < 0xE0200)]
+    texts = ["".join(map(chr, points[i : i + 40])) for i in range(0, len(points), 40)] + [chr(c) for c in points[:0x2400]]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", ascii_fold("t").alias("folded")).collect()
+    assert [r.t for r in rows if r.folded != fold_text(r.t)] == []
