@@ -107,6 +107,19 @@ def test_lines_stay_once(spark):
     assert got[3].text is None and got[4].text == "" and got[None].text == "short"
 
 
+def test_alike_lines_are_found_and_others_stay(spark):
+    rng = random.Random(6)
+    first = [words(rng, 24) for _ in range(200)]
+    alike = [[*line[:11], "other", *line[12:]] for line in first]
+    half = [line[:12] + words(rng, 12) for line in first]
+    text = lambda lines: "\n".join(" ".join(line) for line in lines)
+    rows = [(1, text(first)), (2, text(alike)), (3, text(half)), (4, text(words(rng, 24) for _ in range(200)))]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    removed = {r.doc_id: r.removed_lines for r in found.collect()}
+    assert removed[2] >= 195
+    assert (removed[1], removed[3], removed[4]) == (0, 0, 0)
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(4)
     items = [(i, " ".join(words(rng, 30, "abcdefghijklmnop"))) for i in range(12)] + [(50, None), (51, "tiny")]
