@@ -120,6 +120,26 @@ def test_alike_lines_are_found_and_others_stay(spark):
     assert (removed[1], removed[3], removed[4]) == (0, 0, 0)
 
 
+def test_alike_lines_of_a_common_template_are_found(spark):
+    rng = random.Random(8)
+    template = words(rng, 18)
+    lines = [[*template[:9], *words(rng, 5), *template[9:]] for _ in range(400)]
+    lines += [[*line[:4], "other", *line[5:]] for line in lines[:300]]
+    rng.shuffle(lines)
+    sets = [{f"{a} {b}"[:8] for a, b in zip(line, [*line[1:], ""], strict=True)} for line in lines]
+    group = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 75 * len(a | b):
+                old, new = sorted((group[i], group[j]), reverse=True)
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    removed = line_dedup.remove_repeated_lines(docs).where("removed_lines > 0").count()
+    repeated = len(lines) - len(set(group))
+    assert 300 <= repeated < 400
+    assert 0.99 * repeated <= removed <= repeated, (removed, repeated)
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(4)
     items = [(i, " ".join(words(rng, 30, "abcdefghijklmnop"))) for i in range(12)] + [(50, None), (51, "tiny")]
