@@ -140,6 +140,18 @@ def test_alike_lines_of_a_common_template_are_found(spark):
     assert 0.99 * repeated <= removed <= repeated, (removed, repeated)
 
 
+@pytest.mark.parametrize("first", [0x4E00, 0x0E01])
+def test_alike_lines_without_blanks_are_found(spark, first):
+    rng = random.Random(9)
+    lines = ["".join(chr(first + rng.randrange(40)) for _ in range(60)) for _ in range(100)]
+    alike = [line[:30] + chr(first + 41) + line[31:] for line in lines]
+    half = [line[:30] + "".join(chr(first + rng.randrange(40)) for _ in range(30)) for line in lines]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate((lines, alike, half))], "doc_id long, text string")
+    removed = {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert removed[1] >= 97
+    assert (removed[0], removed[2]) == (0, 0)
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(4)
     items = [(i, " ".join(words(rng, 30, "abcdefghijklmnop"))) for i in range(12)] + [(50, None), (51, "tiny")]
