@@ -20,6 +20,8 @@ from lakerefine.llm.staging import staged
 #: Share measured by each rule and the least excess over the median that
 #: counts, so that groups of nearly equal documents reject nothing.
 RULES = {"symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.15, "word_length": 4.0}
+#: What no limit exceeds.  Words can be whole paragraphs in scripts without blanks.
+NEVER = {"symbol_share": 0.25, "dup_line_share": 2.0, "repeat_share": 0.5, "word_length": 1000.0}
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -80,7 +82,7 @@ def judged(
     text: str = "text",
     lang: str = "lang",
     source: str = "source",
-    reach: float = 6.0,
+    reach: float = 12.0,
     least_group: int = 200,
 ) -> DataFrame:
     """One row per document: its id, base counts, `base_failed` and `kept`.
@@ -88,7 +90,8 @@ def judged(
     `base_failed`: fewer than 50 words, or over half of the words in repeated
     three-word windows.  Other documents are kept unless a share lies further
     above the median of their language and source than `reach` times the
-    distance from the median to the 90th percentile.  Groups with fewer than
+    distance from the median to the third quartile, or above what is never
+    acceptable.  Groups with fewer than
     `least_group` passing documents use the limits of the whole corpus.  Null
     languages and sources form groups of their own.  Repeated rows are judged
     one by one.
@@ -127,5 +130,5 @@ def judged(
 
 
 def _limit(sketch: Column, rule: str, reach: float) -> Column:
-    middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
-    return middle + F.greatest(reach * (high - middle), F.lit(RULES[rule]))
+    middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+    return F.least(middle + F.greatest(reach * (high - middle), F.lit(RULES[rule])), F.lit(NEVER[rule]))

@@ -194,6 +194,20 @@ def test_quality_counts(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_quality_limits_hold_against_junk(spark):
+    # Made-up texts, plain ones and symbol junk.
+    rng = random.Random(11)
+
+    def texts(n, mark, every):
+        return [" ".join(mark * (i % every == 0) + w for i, w in enumerate(words(rng, 80))) for _ in range(n)]
+
+    kinds = {"plain": texts(2000, "", 1), "junky": texts(180, "", 1), "junk": texts(70, "###", 1)}
+    rows = [("junky" if kind == "junk" else kind, kind, t) for kind, found in kinds.items() for t in found]
+    docs = spark.createDataFrame([(i, t, "xx", source) for i, (source, _, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = Counter(rows[r.doc_id][1] for r in quality_rules.judged(docs).where("kept").collect())
+    assert kept == {"plain": 2000, "junky": 180}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert ngram_join.near_duplicates(none).count() == 0
