@@ -15,8 +15,9 @@ pair is formed.
 Groups of near copies would give a quadratic number of pairs.  They are
 linked in two steps instead: first every group is compared with the most
 central partner it shares a prefix shingle with, which connects most copies; then only pairs
-that are still in different components are compared.  Every pair at or above
-the threshold therefore ends in one component.
+that are still in different components are compared.  The members of a group
+can be in several, so components are told apart by member.  Every pair at or
+above the threshold therefore ends in one component.
 """
 
 from __future__ import annotations
@@ -75,18 +76,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     links = staged(_verified(_expanded(pairs, members).unionByName(inside), alike, percent), "links")
     joined = staged(components(links), "joined")
 
-    labelled = _labelled(postings, joined, "group")
-    open_tokens = labelled.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    inner = staged(_labelled(members, joined, "id"), "members")
+    spread = inner.groupBy("group").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    labelled = _labelled(postings, joined, "group").join(spread, "group", "left")
+    labelled = labelled.withColumns({"lo": F.coalesce("lo", "component"), "hi": F.coalesce("hi", "component")}).drop("component")
+    open_tokens = labelled.groupBy("token").agg(F.min("lo").alias("least"), F.max("hi").alias("most")).where("least != most")
     across = staged(labelled.join(open_tokens.select("token"), "token", "left_semi"), "across")
-    other = across.select("token", *(F.col(c).alias(f"{c}2") for c in ("group", "size", "left", "component")))
+    other = across.select("token", *(F.col(c).alias(f"{c}2") for c in ("group", "size", "left", "lo", "hi")))
     pairs = (
         across.join(other, "token")
-        .where((F.col("component") < F.col("component2")) & _can_reach(percent))
-        .select("group", "group2")
+        .where(F.expr("group < group2 and least(lo, lo2) != greatest(hi, hi2)") & _can_reach(percent))
+        .select("group", "group2", "lo", "lo2")
         .distinct()
     )
-    more = _expanded(pairs, members)
-    inner = _labelled(members, joined, "id")
+    left = inner.select("group", F.col("id").alias("a"), "component")
+    right = inner.select(F.col("group").alias("group2"), F.col("id").alias("b"), F.col("component").alias("component2"))
+    more = (
+        pairs.join(left, "group", "left")
+        .join(right, "group2", "left")
+        .where("coalesce(component, lo) != coalesce(component2, lo2)")
+        .select(F.coalesce("a", "group").alias("a"), F.coalesce("b", "group2").alias("b"))
+    )
     inner = inner.join(inner.select("group", F.col("id").alias("b"), F.col("component").alias("component2")), "group")
     inner = inner.where("component < component2").select(F.col("id").alias("a"), "b")
     late = _verified(more.unionByName(inner), alike, percent)

@@ -62,6 +62,19 @@ def test_near_duplicates(docs, texts):
     assert len(set(group)) < len(group) - 5
 
 
+def test_links_between_further_members_of_groups(spark, monkeypatch):
+    one, two = list(range(10, 24)), list(range(30, 44))
+    b, c = [1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 5, 7]
+    tokens = [[1, 2, 3, 4, 5, 8, *one], b + one, c + one, b + two, c + two]
+    rows = [
+        (i, 20, 20, bytearray(b"".join(x.to_bytes(8, "little") for x in t)), t[:6], str(t), str(t[:6])) for i, t in enumerate(tokens)
+    ]
+    sets = spark.createDataFrame(rows, ngram_join.SETS)
+    monkeypatch.setattr(ngram_join, "shingle_sets", lambda *_: sets)
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(sets).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3}
+
+
 def test_repeated_bytes(docs, texts):
     length, data = 200, [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + length] for b in data for i in range(len(b) - length + 1))
