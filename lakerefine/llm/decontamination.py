@@ -1,11 +1,10 @@
 """Finding passages of a benchmark in documents, verbatim or slightly edited.
 
-Windows as long as a benchmark item are taken where a document shares a
-short gram with it.  The CGK random walk embeds windows and items so that
-few edits between two strings leave most places of their embeddings equal;
-hashes of a few sampled places, repeated with new walks and samples, find
-the items a window may hold with the recall wanted.  Every candidate is then
-verified by its exact edit distance.
+An item that may have k edits is cut into k + 1 pieces, of which every match
+holds at least one unchanged.  Where a document holds a piece, the text around
+it is a candidate.  An edit changes few of the short grams of an item, so a
+candidate with too few of them goes; the others are verified by their exact
+edit distance.  No step loses a match.
 """
 
 from __future__ import annotations
@@ -19,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakerefine.llm.text_arrays import chunks, flat_bytes, mix, prefix_sums, span_hashes
+from lakerefine.llm.text_arrays import chunks, flat_bytes, prefix_sums, span_hashes
 from lakerefine.tasks import ship_package
 
-GRAM = 12
-WALKS, SAMPLES, PLACES = 4, 8, 6
+#: Bytes of the shortest item, of the longest piece and of a short gram.
+LEAST, PIECE, GRAM = 12, 12, 5
 #: Benchmark text sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_BYTES = 16 << 20
 
@@ -34,88 +33,78 @@ MATCHES = "id long, item long, start long, stop long, edits long"
 
 
 class Benchmark:
-    """Items prepared for search: their grams and their hashed embeddings."""
+    """Items prepared for search: their pieces and their short grams."""
 
     def __init__(self, items: list[tuple[int, str]], percent: int):
-        self.percent = percent
         self.names = [i for i, _ in items]
         self.texts = [_FOLD[np.frombuffer(t.encode(), np.uint8)] for _, t in items]
         self.sizes = np.array([len(t) for t in self.texts])
+        self.most = self.sizes * percent // 100
         data = np.concatenate(self.texts)
-        begin = np.r_[0, np.cumsum(self.sizes)]
+        sums, begin = prefix_sums(data), np.r_[0, np.cumsum(self.sizes)]
+        step = np.maximum(self.sizes // (self.most + 1), 1)
+        item = np.repeat(np.arange(len(items)), self.most + 1)
+        offset = (np.arange(len(item)) - np.repeat(np.cumsum(self.most + 1) - self.most - 1, self.most + 1)) * step[item]
+        length = np.minimum(step, PIECE)[item]
+        self.pieces = {}
+        for n in np.unique(length).tolist():
+            use = np.flatnonzero(length == n)
+            at = begin[item[use]] + offset[use]
+            hashes = span_hashes(sums, at, at + n)
+            order = np.argsort(hashes, kind="stable")
+            self.pieces[n] = hashes[order], item[use][order], offset[use][order], _marks(hashes)
         at = np.arange(len(data) - GRAM + 1)
         item = np.searchsorted(begin, at, side="right") - 1
-        at, item = at[at + GRAM <= begin[item + 1]], item[at + GRAM <= begin[item + 1]]
-        grams = span_hashes(prefix_sums(data), at, at + GRAM)
-        order = np.argsort(grams, kind="stable")
-        self.grams, self.item, self.offset = grams[order], item[order], (at - begin[item])[order]
-        self.bits = max(20, int(math.log2(len(grams) + 1)) + 6)
-        self.seen = np.zeros(1 << self.bits, bool)
-        self.seen[grams >> np.uint64(64 - self.bits)] = True
-        steps = 3 * int(self.sizes.max())
-        random = np.random.default_rng(20)
-        self.moves = random.integers(0, 2, (WALKS, steps, 256), np.uint8)
-        self.picks = random.random((WALKS, SAMPLES, PLACES))
-        self.tables = [
-            [self._sorted(self.hashes(data, begin[:-1], self.sizes, walk)[:, s]) for s in range(SAMPLES)] for walk in range(WALKS)
-        ]
-
-    @staticmethod
-    def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(values, kind="stable")
-        return values[order], order
-
-    def hashes(self, data: np.ndarray, start: np.ndarray, size: np.ndarray, walk: int) -> np.ndarray:
-        """Hashes of sampled places of the embeddings of data[start : start + size].
-
-        The walk writes the byte it stands on at every step and moves on or
-        stays by a random bit for that step and byte.
-        """
-        steps = int(2 * size.max())
-        at, stop = start.copy(), np.minimum(start + size, len(data))
-        wanted = (self.picks[walk][None] * (2 * size)[:, None, None]).astype(np.int64)
-        written = np.zeros((len(start), steps), np.uint8)
-        for step in range(steps):
-            byte = np.where(at < stop, data[np.minimum(at, len(data) - 1)], 0)
-            written[:, step] = byte
-            at += self.moves[walk, step, byte]
-        sampled = np.take_along_axis(written, wanted.reshape(len(start), -1), axis=1).reshape(wanted.shape).astype(np.uint64)
-        total = size.astype(np.uint64)[:, None] * np.uint64(0)
-        for place in range(PLACES):
-            total = mix(total * np.uint64(257) + sampled[:, :, place] + np.uint64(1))
-        return total
-
-    def candidates(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item, window start) pairs whose hashed embeddings agree."""
-        if len(data) < GRAM:
-            return
-        at = np.arange(len(data) - GRAM + 1)
-        grams = span_hashes(prefix_sums(data), at, at + GRAM)
-        at = np.flatnonzero(self.seen[grams >> np.uint64(64 - self.bits)])
-        low = np.searchsorted(self.grams, grams[at])
-        count = np.searchsorted(self.grams, grams[at], side="right") - low
-        at, low, count = at[count > 0], low[count > 0], count[count > 0]
-        if not len(at):
-            return
-        hit = np.repeat(low - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-        start = np.repeat(at, count) - self.offset[hit]
-        doc = np.searchsorted(offsets, np.repeat(at, count), side="right") - 1
-        start = np.maximum(start, offsets[doc])
-        windows = np.unique(start * np.int64(len(self.sizes)) + self.item[hit])
-        start, item = windows // len(self.sizes), windows % len(self.sizes)
-        for a in range(0, len(start), 20_000):
-            yield from self._agreeing(data, start[a : a + 20_000], self.sizes[item[a : a + 20_000]])
-
-    def _agreeing(self, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> set[tuple[int, int]]:
-        found: set[tuple[int, int]] = set()
-        for walk in range(WALKS):
-            own = self.hashes(data, start, size, walk)
-            for s, (values, items) in enumerate(self.tables[walk]):
-                low = np.searchsorted(values, own[:, s])
-                high = np.searchsorted(values, own[:, s], side="right")
-                for w in np.flatnonzero(high > low):
-                    found.update((int(i), int(start[w])) for i in items[low[w] : high[w]])
-        return found
+        self.grams = _marks(_of_item(span_hashes(sums, at, at + GRAM), item))
+
+    def candidates(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(document, item, start, stop) of the places that can hold an item."""
+        sums, found = prefix_sums(data), []
+        for n, (hashes, items, places, marks) in self.pieces.items():
+            at = np.arange(max(0, len(data) - n + 1))
+            keys = span_hashes(sums, at, at + n)
+            at = np.flatnonzero(_marked(marks, keys))
+            low = np.searchsorted(hashes, keys[at])
+            count = np.searchsorted(hashes, keys[at], side="right") - low
+            hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            at, item = np.repeat(at, count), items[hit]
+            doc = np.searchsorted(offsets, at, side="right") - 1
+            # Pieces of one match lie at most as far apart as it has edits.
+            found.append(np.stack([doc, item, (at - places[hit]) // (self.most[item] + 1)]))
+        doc, item, cell = np.unique(np.concatenate(found, axis=1), axis=1)
+        most = self.most[item]
+        start = np.maximum(cell * (most + 1) - most, offsets[doc])
+        stop = np.minimum(cell * (most + 1) + self.sizes[item] + 2 * most, offsets[doc + 1])
+        at = np.arange(max(0, len(data) - GRAM + 1))
+        grams = span_hashes(sums, at, at + GRAM)
+        for a in range(0, len(doc), 10_000):
+            part = slice(a, a + 10_000)
+            enough = self._enough_grams(grams, item[part], start[part], stop[part])
+            yield from zip(*(x[part][enough].tolist() for x in (doc, item, start, stop)), strict=True)
+
+    def _enough_grams(self, grams: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Whether a place has the grams that the edits allowed leave of an item."""
+        count = np.maximum(stop - start - GRAM + 1, 0)
+        ends = np.cumsum(count)
+        at = np.repeat(start - ends + count, count) + np.arange(count.sum())
+        held = np.r_[0, np.cumsum(_marked(self.grams, _of_item(grams[at], np.repeat(item, count))))]
+        return held[ends] - held[ends - count] >= self.sizes[item] - GRAM + 1 - GRAM * self.most[item]
+
+
+def _of_item(grams: np.ndarray, item: np.ndarray) -> np.ndarray:
+    return (grams ^ item.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _marks(hashes: np.ndarray) -> np.ndarray:
+    """A table that tells most numbers that are not in `hashes` from those that are."""
+    bits = max(16, int(math.log2(len(hashes) + 1)) + 6)
+    marks = np.zeros(1 << bits, bool)
+    marks[hashes >> np.uint64(64 - bits)] = True
+    return marks
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return marks[hashes >> np.uint64(65 - len(marks).bit_length())]
 
 
 def best_match(pattern: bytes, text: bytes, most: int) -> tuple[int, int] | None:
@@ -153,7 +142,7 @@ def benchmark_matches(
     ship_package()
     given = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     usable = items.select(F.col(item_column).cast("long").alias("item"), F.col(item_text).alias("text")).where(
-        F.col("item").isNotNull() & (F.octet_length("text") >= GRAM)
+        F.col("item").isNotNull() & (F.octet_length("text") >= LEAST)
     )
     total = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = total // BLOCK_BYTES + 1
@@ -184,14 +173,10 @@ def matches(benchmark: Benchmark, batch: pa.RecordBatch) -> Iterator[tuple[int,
     """Verified matches in a batch of documents."""
     raw, offsets = flat_bytes(batch.column("text"))
     data, ids, done = _FOLD[raw], batch.column("id"), set()
-    for item, start in sorted(set(benchmark.candidates(data, offsets))):
-        doc = int(np.searchsorted(offsets, start, side="right")) - 1
-        pattern = benchmark.texts[item].tobytes()
-        most = len(pattern) * benchmark.percent // 100
+    for doc, item, low, stop in benchmark.candidates(data, offsets):
         if (doc, item) in done:
             continue
-        low = max(int(offsets[doc]), start - most)
-        region = data[low : min(int(offsets[doc + 1]), start + len(pattern) + 2 * most)].tobytes()
+        pattern, region, most = benchmark.texts[item].tobytes(), data[low:stop].tobytes(), int(benchmark.most[item])
         found = best_match(pattern, region, most)
         if found:
             edits, end = found

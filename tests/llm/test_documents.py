@@ -179,6 +179,27 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontamination.benchmark_matches(frame(rows, "doc_id"), frame([], "item_id")).count() == 0
 
 
+def test_benchmark_items_are_found_at_the_limit_of_edits(spark):
+    rng = random.Random(12)
+    letters = "abcdefghijklmnop"
+    items = [(i, " ".join(words(rng, 250, letters))[:size]) for i, size in enumerate([12, 19, 20, 57, 100, 400, 400, 1000, 1000] * 4)]
+    rows = []
+    for i, item in items:
+        text, most = list(item), len(item) // 10
+        places = range(5, len(text), 10) if i % 2 else rng.sample(range(len(text)), most)
+        for at in list(places)[:most]:
+            text[at] = rng.choice(["", "X", "X" + text[at]])
+        rows.append((i, " ".join([*words(rng, 20, letters), "".join(text), *words(rng, 20, letters)])))
+    frame = lambda r, name: spark.createDataFrame(r, f"{name} long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(frame(rows, "doc_id"), frame(items, "item_id")).collect()}
+    expected = {
+        (doc, i) for doc, text in rows for i, item in items
+        if decontamination.best_match(item.lower().encode(), text.lower().encode(), len(item) // 10)
+    }
+    assert found == expected
+    assert {(i, i) for i, _ in items} <= found
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(6)
     kinds = {"aa": "abcde", "bb": "cdefg", "cc": "xyzéü"}
