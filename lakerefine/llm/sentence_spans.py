@@ -2,7 +2,9 @@
 
 Every sentence starts a run of consecutive sentences that goes on until it
 has two sentences and some minimum of words; only a sentence of twice that length
-is a run by itself.  Runs are hashed and compared
+is a run by itself.  Every sentence ends such a run too, so the last ones of a
+passage are covered however short they are.  In scripts without blanks the
+minimum is measured in characters.  Runs are hashed and compared
 over the whole corpus; the first document holding a run keeps it, and
 elsewhere the sentences it covers are removed.
 """
@@ -24,29 +26,57 @@ _STOPS = np.zeros(256, bool)
 _STOPS[[0x21, 0x2E, 0x3F]] = True
 
 
+#: Sentence ends of other scripts, which need no blank after them.
+_MARKS = np.array([int.from_bytes(mark.encode()) for mark in "。！？｡।॥؟۔։።།။។"])
+
+
+def _other_scripts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places after sentence ends of other scripts, and for every byte the
+    quarters of a word that a character starting there stands for: two in
+    Chinese and Japanese, one in Thai, Lao, Tibetan, Burmese and Khmer."""
+    quarters = np.zeros(len(data), np.int64)
+    at = np.flatnonzero(data >= 0xD6)
+    a, b, c = (np.r_[data, 0, 0][at + k].astype(np.int64) for k in range(3))
+    two, three = np.isin(a << 8 | b, _MARKS), np.isin(a << 16 | b << 8 | c, _MARKS)
+    quarters[at[((a == 0xE3) & (b > 0x80)) | ((a >= 0xE4) & (a <= 0xE9)) | ((a == 0xF0) & (b >= 0xA0))]] = 2
+    quarters[at[((a == 0xE0) & (b >= 0xB8)) | ((a == 0xE1) & ((b <= 0x82) | (b == 0x9E) | (b == 0x9F)))]] = 1
+    return np.sort(np.r_[at[two] + 2, at[three] + 3]), quarters
+
+
 def sentence_runs(column: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
-    """Sentences and the runs they start.
+    """Sentences and the runs they start or end.
 
     Returns the first byte of each sentence, its document, and for every run
     its first sentence, its last sentence and its hash.  A sentence ends
-    after a word with a final '.', '!' or '?' or at a line end.
+    after a word with a final '.', '!' or '?', after a sentence end of another
+    script or at a line end.
     """
     data, offsets = flat_bytes(column)
     starts, ends = words(data, offsets)
     none = np.zeros(0, np.int64)
     if not len(starts):
         return none, none, none, none, none.astype(np.uint64)
+    marks, quarters = _other_scripts(data)
+    word = np.searchsorted(starts, marks, side="right") - 1
+    within = marks[marks < ends[word]]
+    starts, ends = np.sort(np.r_[starts, within]), np.sort(np.r_[ends, within])
     hashes = span_hashes(prefix_sums(data), starts, ends)
     doc = np.searchsorted(offsets, starts, side="right") - 1
     lines = np.r_[0, np.cumsum(data == 0x0A)]
-    last = np.r_[(doc[1:] != doc[:-1]) | _STOPS[data[ends[:-1] - 1]] | (lines[starts[1:]] != lines[ends[:-1]]), True]
+    final = _STOPS[data[ends[:-1] - 1]] | np.isin(ends[:-1], marks)
+    last = np.r_[(doc[1:] != doc[:-1]) | final | (lines[starts[1:]] != lines[ends[:-1]]), True]
     stop = np.flatnonzero(last) + 1
     begin = np.r_[0, stop[:-1]]
-    alone = stop - begin >= 2 * least_words
-    run_end = np.maximum(np.searchsorted(stop, begin + least_words), np.arange(len(begin)) + ~alone)
-    whole = run_end < len(begin)
-    first = np.flatnonzero(whole)
-    run_end = run_end[whole]
+    sums = np.r_[0, np.cumsum(quarters)]
+    length = np.r_[0, np.cumsum(np.maximum(4, sums[ends] - sums[starts]))]
+    before, after, least = length[begin], length[stop], 4 * least_words
+    here = np.arange(len(begin))
+    more = after - before < 2 * least
+    to = np.maximum(np.searchsorted(after, before + least), here + more)
+    since = np.minimum(np.searchsorted(before, after - least, side="right") - 1, here - more)
+    first, run_end = np.r_[here, since], np.r_[to, here]
+    whole = (first >= 0) & (run_end < len(begin))
+    first, run_end = np.divmod(np.unique(first[whole] * len(begin) + run_end[whole]), len(begin))
     inside = doc[begin[first]] == doc[begin[run_end]]
     first, run_end = first[inside], run_end[inside]
     return starts[begin], doc[begin], first, run_end, symbol_spans(mix(hashes), begin[first], stop[run_end])

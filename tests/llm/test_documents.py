@@ -103,6 +103,19 @@ def test_repeated_passages_stay_once(spark):
     assert got[7].text is None and got[8].text == "" and got[None].text == own[0] and got[9].text == ""
 
 
+def test_repeated_passages_go_whole_in_any_script(spark):
+    rng = random.Random(13)
+    latin = lambda n: " ".join(words(rng, n)).capitalize() + ". "
+    han = lambda n: "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(n)) + "。"
+    kinds = [(latin, [15, 15, 5, 4]), (han, [15, 20, 12])]
+    for sentence, sizes in kinds:
+        passage = "".join(map(sentence, sizes))
+        own = [(sentence(10), sentence(10)) for _ in range(3)]
+        docs = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(own)], "doc_id long, text string")
+        got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(docs).collect()}
+        assert got == {0: own[0][0] + passage + own[0][1], 1: "".join(own[1]), 2: "".join(own[2])}
+
+
 def test_lines_stay_once(spark):
     rng = random.Random(3)
     line = words(rng, 20)
