@@ -3,9 +3,12 @@
 Fixed cutoffs suit one language or source and fail another.  Here each rule
 measures a share (symbols, repeated lines, repeated word windows, word
 length) and its limit is set per language and source from quantile sketches:
-far outside the bulk of similar documents, not above a constant.  The sketches
-are built next to the data and merged, also into one for the whole corpus,
-which small groups use.  Everything is a built-in column function.
+far outside the bulk of similar documents, and never above a share that no
+source can justify.  The bulk is what lies between the median and the third
+quartile, so junk moves a limit only once it is a quarter of a group, and the
+bound holds even then.  The sketches are built next to the data and merged into
+those of languages and of the whole corpus.  Everything is a built-in column
+function.
 """
 
 from __future__ import annotations
@@ -83,7 +86,7 @@ def judged(
     lang: str = "lang",
     source: str = "source",
     reach: float = 12.0,
-    least_group: int = 200,
+    prior: int = 20,
 ) -> DataFrame:
     """One row per document: its id, base counts, `base_failed` and `kept`.
 
@@ -91,8 +94,9 @@ def judged(
     three-word windows.  Other documents are kept unless a share lies further
     above the median of their language and source than `reach` times the
     distance from the median to the third quartile, or above what is never
-    acceptable.  Groups with fewer than
-    `least_group` passing documents use the limits of the whole corpus.  Null
+    acceptable.  Median and distance are blended with those of the language,
+    which count like `prior` documents, and these in the same way with those of
+    the whole corpus, so limits change smoothly with the size of a group.  Null
     languages and sources form groups of their own.  Repeated rows are judged
     one by one.
     """
@@ -114,21 +118,39 @@ def judged(
         .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in RULES)),
         "quality-sketches",
     )
-    overall = sketches.agg(*(_limit(F.kll_merge_agg_double(r), r, reach).alias(f"all_{r}") for r in RULES))
-    limits = sketches.where(F.col("n") >= least_group).select(
-        F.col("lang").alias("lang2"), F.col("source").alias("source2"), *(_limit(F.col(r), r, reach).alias(f"own_{r}") for r in RULES)
+    merged = [F.kll_merge_agg_double(r).alias(r) for r in RULES]
+    corpus = sketches.agg(*merged).select(*_bulk("0"))
+    languages = sketches.groupBy("lang").agg(F.sum("n").alias("n1"), *merged).select(F.col("lang").alias("lang1"), "n1", *_bulk("1"))
+    limits = (
+        sketches.select(F.col("lang").alias("lang2"), F.col("source").alias("source2"), F.col("n").alias("n2"), *_bulk("2"))
+        .join(languages, F.col("lang2").eqNullSafe(F.col("lang1")))
+        .join(F.broadcast(corpus), how="inner")
+        .select("lang2", "source2", *(_limit(r, reach, prior).alias(f"most_{r}") for r in RULES))
     )
     here = F.col("lang").eqNullSafe(F.col("lang2")) & F.col("source").eqNullSafe(F.col("source2"))
     passed = F.lit(True)
     for rule in RULES:
-        passed &= F.coalesce(F.col(rule) <= F.coalesce(f"own_{rule}", f"all_{rule}"), F.lit(True))
-    return (
-        rows.join(limits, here, "left")
-        .join(F.broadcast(overall), how="left")
-        .select(F.col("id").alias(id_column), *MEASURES, "base_failed", (~F.col("base_failed") & passed).alias("kept"))
+        passed &= F.coalesce(F.col(rule) <= F.col(f"most_{rule}"), F.lit(True))
+    return rows.join(limits, here, "left").select(
+        F.col("id").alias(id_column), *MEASURES, "base_failed", (~F.col("base_failed") & passed).alias("kept")
     )
 
 
-def _limit(sketch: Column, rule: str, reach: float) -> Column:
-    middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-    return F.least(middle + F.greatest(reach * (high - middle), F.lit(RULES[rule])), F.lit(NEVER[rule]))
+def _bulk(level: str) -> list[Column]:
+    """Median of every rule's sketch and its distance to the third quartile."""
+    found = []
+    for rule in RULES:
+        middle, high = (F.kll_sketch_get_quantile_double(rule, F.lit(q)) for q in (0.5, 0.75))
+        found += [middle.alias(f"{rule}_middle{level}"), (high - middle).alias(f"{rule}_spread{level}")]
+    return found
+
+
+def _limit(rule: str, reach: float, prior: int) -> Column:
+    def blended(value: str) -> Column:
+        total = F.col(f"{rule}_{value}0")
+        for level in "12":
+            n = F.col(f"n{level}")
+            total = (n * F.col(f"{rule}_{value}{level}") + prior * total) / (n + prior)
+        return total
+
+    return F.least(blended("middle") + F.greatest(reach * blended("spread"), F.lit(RULES[rule])), F.lit(NEVER[rule]))

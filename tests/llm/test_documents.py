@@ -255,6 +255,16 @@ def test_quality_limits_hold_against_junk(spark):
     assert kept == {"plain": 2000, "junky": 180}
 
 
+def test_quality_limits_do_not_jump_with_the_size_of_a_source(spark):
+    # Made-up texts: plain ones, and a source of tables with a bar at every second word.
+    rng = random.Random(14)
+    rows = [("plain", " ".join(words(rng, 80))) for _ in range(3000)]
+    rows += [("tables", " ".join("|" * (i % 2) + w for i, w in enumerate(words(rng, 80)))) for _ in range(199)]
+    docs = spark.createDataFrame([(i, t, "xx", s) for i, (s, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = Counter(rows[r.doc_id][0] for r in quality_rules.judged(docs).where("kept").collect())
+    assert kept == {"plain": 3000, "tables": 199}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert ngram_join.near_duplicates(none).count() == 0
