@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_join, quality_rules, repeated_bytes, sentence_spans, token_counts, warc
+from lakerefine.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_join, quality_rules, repeated_bytes, sentence_pieces, sentence_spans, token_counts, warc
 from lakerefine.llm.staging import staged
 from lakerefine.session import new_scratch_path, read_input
 
@@ -39,6 +39,19 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens under the SentencePiece vocabulary, begin and end
+    included: their number, a digest of the ids and one of the decoded text."""
+    path = _vocabulary("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(read_input(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return sentence_pieces.decode(encoded.drop("text"), path).select(
+        "doc_id",
+        F.expr("cast(length(ids) div 4 as long)").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document.  One fold of three by id is
     held out of training, so accuracy can be measured on it."""
