@@ -12,6 +12,10 @@ again), looks only at the small page summaries to see whether the pull's end
 is in the wave, and stops there.  The staged capture then goes through the
 same stop rules as any saved capture (`sources.pages`).
 
+`fetch_attempts` does the same with retries: a page whose answer is no JSON
+array is asked for again, and every attempt is logged as a row of its own, to
+be judged by `sources.attempts`.
+
 URL templates use `{page}` and `{per_page}`; `file://` URLs let tests and
 replays serve pages from files (a folder URL reads the data file inside).
 """
@@ -19,7 +23,9 @@ replays serve pages from files (a folder URL reads the data file inside).
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
+import time
 import urllib.error
 import urllib.request
 
@@ -28,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from lakerefine.session import new_scratch_path
+from lakerefine.sources import attempts as AT
 from lakerefine.sources import pages as PG
 from lakerefine.tasks import ship_package
 
@@ -62,6 +69,16 @@ def request_page(url: str, timeout: float) -> tuple[int | None, str | None]:
         return None, None
 
 
+def is_page(status: int | None, body: str | None) -> bool:
+    """Whether an answer is a page of records, so that no retry is needed."""
+    if status != 200 or body is None:
+        return False
+    try:
+        return isinstance(json.loads(body), list)
+    except ValueError:
+        return False
+
+
 class PartialPullError(RuntimeError):
     """A pull ended at a failed page, so it may lack records."""
 
@@ -81,6 +98,8 @@ class PagedFeedReader(DataSourceReader):
         self.per_page = int(options.get("per_page", str(PG.PAGE_SIZE)))
         self.timeout = float(options.get("timeout", "10"))
         self.per_task = max(1, int(options.get("pages_per_task", "1")))
+        self.tries = int(options["tries"]) if "tries" in options else None
+        self.pause = float(options.get("pause", "1"))
 
     def partitions(self):
         pages = list(range(self.first, self.first + self.count))
@@ -89,20 +108,33 @@ class PagedFeedReader(DataSourceReader):
     def read(self, partition: PageRange):
         for page in partition.pages:
             url = self.url.format(page=page, per_page=self.per_page)
-            requested = _dt.datetime.now(_dt.timezone.utc)
-            status, body = request_page(url, self.timeout)
-            yield (self.pull_id, page, requested, status, url, body)
+            for attempt in range(1, (self.tries or 1) + 1):
+                if attempt > 1:
+                    time.sleep(self.pause * 2 ** (attempt - 2))
+                requested = _dt.datetime.now(_dt.timezone.utc)
+                status, body = request_page(url, self.timeout)
+                if self.tries is None:
+                    yield (self.pull_id, page, requested, status, url, body)
+                else:
+                    yield (self.pull_id, page, attempt, requested, status, body)
+                if is_page(status, body):
+                    break
 
 
 class PagedFeedSource(DataSource):
-    """`spark.read.format("paged_feed").option("url", ...).load()`."""
+    """`spark.read.format("paged_feed").option("url", ...).load()`.
+
+    With the option `tries` a failed page is asked for up to so many times,
+    `pause` seconds after the first failure and twice as long after each
+    further one, and the rows are those of an attempt log.
+    """
 
     @classmethod
     def name(cls) -> str:
         return "paged_feed"
 
     def schema(self) -> str:
-        return CAPTURE_SCHEMA
+        return AT.ATTEMPT_SCHEMA if "tries" in self.options else CAPTURE_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
         return PagedFeedReader(self.options)
@@ -156,6 +188,31 @@ def fetch_pull(
     return spark.read.schema(CAPTURE_SCHEMA).option("basePath", root).parquet(root).drop("first_page")
 
 
+def fetch_attempts(
+    spark: SparkSession,
+    url: str,
+    pull_id: int,
+    wave: int = 16,
+    per_page: int = PG.PAGE_SIZE,
+    timeout: float = 10.0,
+    tries: int = 3,
+    pause: float = 1.0,
+) -> DataFrame:
+    """The attempt log of one pull, fetched in waves of `wave` parallel pages
+    until a wave holds its end; each wave is staged once."""
+    register(spark)
+    root = new_scratch_path(spark, f"attempts-{pull_id}")
+    options = {"url": url, "pull_id": pull_id, "pages": wave, "per_page": per_page, "timeout": timeout, "tries": tries, "pause": pause}
+    first, full = 1, wave
+    while full == wave:
+        path = f"{root}/first_page={first}"
+        spark.read.format("paged_feed").options(**options, first_page=first).load().write.parquet(path)
+        staged = spark.read.schema(AT.ATTEMPT_SCHEMA).parquet(path)
+        full = AT.page_answers(staged, per_page).where(F.col("kind") == PG.FULL).count()
+        first += wave
+    return spark.read.schema(AT.ATTEMPT_SCHEMA).option("basePath", root).parquet(root).drop("first_page")
+
+
 def fetch_records(spark: SparkSession, url: str, pull_id: int, per_page: int = PG.PAGE_SIZE, **kwargs) -> DataFrame:
     """The records the pull keeps, with the sixteen bronze fields."""
     return PG.daily_ingest(fetch_pull(spark, url, pull_id, per_page=per_page, **kwargs), per_page)

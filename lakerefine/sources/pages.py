@@ -190,19 +190,33 @@ def page_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_records(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The records a pull lands: kept pages exploded, stamped with the
-    pull's day.  Columns: pull_id, page, position, transaction_date,
-    record (the element's JSON text).  An element that is not a JSON object
-    has no fields and is no record; it still counts for the page's length."""
-    kept = kept_pages(pages, page_size)
-    exploded = explode_records(kept.select("pull_id", "page", "transaction_date", "body"), checked=True)
-    exploded = exploded.where(F.ltrim("record").startswith("{"))
+def page_elements(kept: DataFrame) -> DataFrame:
+    """The elements of kept pages: pull_id, page, position, transaction_date
+    and `record`, the element's JSON text; null for one that is no object,
+    which has no fields."""
+    body = F.col("body")
+    # Only a text that begins like an object can be mistaken for one.
+    kinds = F.when(
+        F.regexp_like(body, F.lit(r'[\[,]\s*"\s*\{')),
+        F.transform(F.from_json(body, "array<variant>"), lambda v: F.schema_of_variant(v) == "STRING"),
+    )
+    exploded = explode_records(kept.select("pull_id", "page", "transaction_date", "body", kinds.alias("is_text")), checked=True)
+    is_object = F.ltrim("record").startswith("{") & ~F.coalesce(F.get("is_text", "position"), F.lit(False))
     return exploded.select(
-        "pull_id", "page", F.col("position").cast("int").alias("position"), "transaction_date", "record"
+        "pull_id",
+        "page",
+        F.col("position").cast("int").alias("position"),
+        "transaction_date",
+        F.when(is_object, F.col("record")).alias("record"),
     )
 
 
+def ingest_records(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The records a pull lands: the elements of its kept pages, stamped with
+    the pull's day (see `page_elements`)."""
+    return page_elements(kept_pages(pages, page_size))
+
+
 def daily_ingest(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Landed bronze records of every pull, with the sixteen text fields."""
     recs = ingest_records(pages, page_size)
@@ -220,6 +234,7 @@ def stamped_line(record: Column, day: Column) -> Column:
     """The record as one JSON object line with transaction_date set to `day`.
 
     Unknown and nested keys and nulls are kept; only the date is replaced.
+    A null record gives an object that holds only the date.
     """
     entries = F.map_entries(F.from_json(record, "map<string,variant>"))
     keys = F.transform(entries, lambda e: e["key"])
@@ -229,17 +244,21 @@ def stamped_line(record: Column, day: Column) -> Column:
         lambda e, i: (e["key"] != "transaction_date") & ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]),
     )
     stamp = F.create_map(F.lit("transaction_date"), F.parse_json(F.concat(F.lit('"'), day, F.lit('"'))))
-    return F.to_json(F.map_concat(F.map_from_entries(last), stamp))
+    return F.to_json(F.when(record.isNull(), stamp).otherwise(F.map_concat(F.map_from_entries(last), stamp)))
 
 
 def landing_lines(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each landed record as an NDJSON line, numbered within its pull.
+    """Each landed record as an NDJSON line, numbered within its pull."""
+    return numbered_lines(ingest_records(pages, page_size), page_size)
+
+
+def numbered_lines(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The lines of stamped records.
 
     Every kept page but the last holds exactly `page_size` records, so a
     record's line number follows from its page and position alone.
     """
-    recs = ingest_records(pages, page_size)
-    return recs.select(
+    return records.select(
         "pull_id",
         "transaction_date",
         ((F.col("page") - 1).cast("bigint") * page_size + F.col("position") + 1).alias("line_no"),

@@ -80,3 +80,13 @@ def test_page_records_keeps_unknown_keys_in_order(spark):
     got = sorted(PG.page_records(df).collect(), key=lambda r: r.position)
     assert [r.extra_keys for r in got] == [["street", "tags"], []]
     assert [r.id for r in got] == ["a", None]
+
+
+def test_elements_that_are_no_objects_have_no_fields(spark):
+    """Made-up page with numbers, texts (one that reads like an object) and null among its records."""
+    body = json.dumps([{"id": "a"}, 5, '{"id": "no record"}', None, ["x"], {"id": "b"}])
+    df = spark.createDataFrame([page(1, 1, body=body)], SCHEMA)
+    assert [r.id for r in PG.daily_ingest(df, 200).orderBy("position").collect()] == ["a", None, None, None, None, "b"]
+    lines = [json.loads(r.line) for r in PG.landing_lines(df, 200).orderBy("line_no").collect()]
+    stamp = {"transaction_date": "20261202"}
+    assert lines == [{"id": "a"} | stamp, stamp, stamp, stamp, stamp, {"id": "b"} | stamp]
