@@ -19,6 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakerefine.functions.numbers import WHITE_SPACE
 from lakerefine.functions.text import place_key
 from lakerefine.operators import quality as Q
 from lakerefine.operators import refine as R
@@ -170,3 +171,52 @@ def json_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
             F.to_json(F.coalesce(F.col("objs"), F.array().cast(bodies.schema["objs"].dataType)), {"ignoreNullFields": "false"}).alias("body"),
         )
     )
+
+
+def match_totals(counts: DataFrame) -> DataFrame:
+    """How many count rows and venues a lookup finds, for every combination of
+    parameters that finds any: `date` and `city`, empty where not given."""
+    sets = [["transaction_date", "city"], ["transaction_date"], ["city"], []]
+    totals = counts.groupingSets(sets, "transaction_date", "city").agg(
+        F.count("*").alias("groups"), F.sum("brewery_count").alias("venues"), F.grouping("transaction_date").alias("any_date"), F.grouping("city").alias("any_city")
+    )
+    # A stored null or empty value cannot be asked for.
+    asked = ((F.col("any_date") == 1) | (F.col("transaction_date") != "")) & ((F.col("any_city") == 1) | (F.col("city") != ""))
+    return totals.where(asked).select(
+        F.coalesce("transaction_date", F.lit("")).alias("date"), F.coalesce("city", F.lit("")).alias("city"), "groups", "venues"
+    )
+
+
+def lookup_outcomes(requests: DataFrame, counts: DataFrame, n: int = LOOKUP_LIMIT) -> DataFrame:
+    """What became of every request (request_id, date_param, city_param): the
+    count rows and venues that match in all, and the outcome, the first of
+
+    - cut: more than `n` rows match, so the answer is not complete
+    - answered: some match
+    - bad_date: the date is not a real one written yyyy-MM-dd
+    - no_such_day: nothing is published for that day
+    - misspelled: the city would match without white space, capitals and accents
+    - no_such_city
+
+    The totals of every possible lookup are stored once, so a request reads at
+    most one row for each question asked about it.
+    """
+    totals = materialize(match_totals(counts))
+    date = F.coalesce("date_param", F.lit(""))
+    rows = requests.select(
+        "request_id", date.alias("date"), F.coalesce("city_param", F.lit("")).alias("city"), place_key(F.trim("city_param", F.lit(WHITE_SPACE))).alias("folded")
+    )
+    days = totals.where("date != '' and city = ''").select("date", F.lit(True).alias("has_day"))
+    folded = totals.where("city != ''").select("date", F.col("city").alias("folded"), F.lit(True).alias("has_folded"))
+    found = rows.join(totals, ["date", "city"], "left").join(days, "date", "left").join(folded, ["date", "folded"], "left")
+    real = F.coalesce(F.date_format(F.try_to_date("date", "yyyy-MM-dd"), "yyyy-MM-dd") == F.col("date"), F.lit(False))
+    groups = F.coalesce("groups", F.lit(0))
+    outcome = (
+        F.when(groups > n, "cut")
+        .when(groups > 0, "answered")
+        .when((F.col("date") != "") & ~real, "bad_date")
+        .when((F.col("date") != "") & F.col("has_day").isNull(), "no_such_day")
+        .when(F.col("has_folded"), "misspelled")
+        .otherwise("no_such_city")
+    )
+    return found.select("request_id", groups.alias("groups"), F.coalesce("venues", F.lit(0)).alias("venues"), outcome.alias("outcome"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,18 +183,28 @@ def published_day(spark: SparkSession, spec: tb.TableSpec, day: str) -> DataFram
     return rows.select(*[f.name for f in spec.schema.fields])
 
 
-def summarize(silver: DataFrame, run_date: str | None = None) -> DataFrame:
-    """Counts by type, state and city; per silver day, or over all input
-    rows labelled `run_date` when one is given (the history scope)."""
-    if run_date is None:
-        counts = count_by_group(silver)
-    else:
-        counts = (
-            silver.groupBy(*PLACE_FIELDS)
-            .agg(F.count(F.lit(1)).alias("brewery_count"))
-            .withColumn("transaction_date", F.lit(as_run_date(run_date)))
-        )
-    return counts.select(*[f.name for f in GOLD_SCHEMA.fields])
+def summarize(silver: DataFrame) -> DataFrame:
+    """Counts by type, state and city per silver day."""
+    return count_by_group(silver).select(*GOLD_SCHEMA.names)
+
+
+def running_counts(silver: DataFrame, days: Sequence[str]) -> DataFrame:
+    """For each of `days` the counts by type, state and city of all silver rows
+    up to it.
+
+    Silver is counted once per day and group; a group's running total then
+    stands for every run until the next day that adds to it.
+    """
+    order = Window.partitionBy(*PLACE_FIELDS).orderBy("transaction_date")
+    daily = count_by_group(silver).select(
+        *PLACE_FIELDS,
+        F.sum("brewery_count").over(order).alias("brewery_count"),
+        F.col("transaction_date").alias("since"),
+        F.lead("transaction_date").over(order).alias("next"),
+    )
+    runs = F.array(*(F.lit(as_run_date(d)) for d in sorted(set(days))))
+    covered = F.filter(runs, lambda d: (d >= F.col("since")) & (F.col("next").isNull() | (d < F.col("next"))))
+    return daily.withColumn("transaction_date", F.explode(covered)).select(*GOLD_SCHEMA.names)
 
 
 def summary_days(
@@ -208,17 +218,17 @@ def summary_days(
 
     `scope="snapshot"` counts each day on its own.  `scope="history"` counts
     every silver day up to each given day together and labels the totals
-    with that day, as the original summary job did.
+    with that day, as the original summary job did; each given day is a run
+    of its own, so one bad silver day fails its own run and all later ones.
     """
     if scope == "snapshot":
         if days is not None:
             silver = silver.where(F.col("transaction_date").isin([as_run_date(d) for d in days]))
         counts = summarize(silver)
     elif scope == "history":
-        if not days or len(days) != 1:
-            raise ValueError("the history scope runs for exactly one day")
-        d = as_run_date(days[0])
-        counts = summarize(silver.where(F.col("transaction_date") <= d), d)
+        if not days:
+            raise ValueError("the history scope needs the days to run for")
+        counts = running_counts(silver, days)
     else:
         raise ValueError(f"unknown scope {scope!r}")
     staged = tb.stage(counts, new_scratch_path(spark, "gold-stage"), ["transaction_date"])

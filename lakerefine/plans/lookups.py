@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from lakerefine.operators import lookup as L
 from lakerefine.operators import profile as P
+from lakerefine.plans import jobs as J
 from lakerefine.plans.cleaning import bronze
+from lakerefine.plans.publishing import fresh_lake
 from lakerefine.session import materialize, read_input
+from lakerefine.sources import tables as tb
 
 
 def published(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
@@ -46,6 +49,14 @@ def lookup_json_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.json_responses(reqs, L.batch_lookup(reqs, published(spark, data_dir)))
 
 
+def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the counts of every day to the summary table, then say from that
+    table alone what every logged request found, or why it found nothing."""
+    lake = fresh_lake(spark, "outcomes")
+    J.backfill(spark, bronze(spark, data_dir), lake)
+    return L.lookup_outcomes(requests(spark, data_dir), tb.read_table(spark, lake.gold))
+
+
 def filter_optional_equals(spark: SparkSession, data_dir: str, day: str | None = None, city: str | None = None) -> DataFrame:
     """Bronze rows equal to each given parameter; no parameter keeps all."""
     return L.filter_optional_equals(bronze(spark, data_dir), {"transaction_date": day, "city": city})

@@ -21,6 +21,7 @@ from lakerefine.plans.cleaning import bronze
 from lakerefine.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from lakerefine.session import materialize, new_scratch_path
 from lakerefine.sources import tables as tb
+from lakerefine.sources.compaction import compact_days
 
 
 def fresh_lake(spark: SparkSession, label: str = "lake") -> J.Lake:
@@ -68,17 +69,18 @@ def summary_job(spark: SparkSession, data_dir: str, day: str | None = None) -> D
 
 
 def summary_job_history(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """Count every published silver day up to the run day together."""
+    """Count all silver days up to a run day together, for one run day or, by
+    default, for every bronze day."""
     rows = bronze(spark, data_dir)
-    day = day or latest_day(rows)
+    days = [as_bronze_day(day)] if day else J.bronze_days(rows)
+    if not days:
+        return J.empty_gold(spark)
     lake = fresh_lake(spark, "history")
-    cleaned = J.clean_days(spark, rows.where(F.col("transaction_date") <= as_bronze_day(day)), lake)
+    cleaned = J.clean_days(spark, rows.where(F.col("transaction_date") <= days[-1]), lake)
     if not cleaned.published:
         return J.empty_gold(spark)
-    try:
-        return J.summary_job(spark, lake, day, scope="history", silver=cleaned.published_rows())
-    except (Q.QualityGateError, J.NothingToCountError):
-        return J.empty_gold(spark)
+    counted = J.summary_days(spark, cleaned.published_rows(), lake, days, scope="history")
+    return _gold_columns(counted.published_rows()) if counted.published else J.empty_gold(spark)
 
 
 def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +116,14 @@ def write_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tb.read_table(spark, lake.gold).select(*lake.gold.table_columns)
 
 
+def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every day's clean listings in a folder per place, merge their
+    files and report every day's rows, places and files before and after."""
+    lake = fresh_lake(spark, "compact")
+    J.clean_days(spark, bronze(spark, data_dir), lake)
+    return compact_days(spark, lake.silver)
+
+
 def leave_half_written(spark: SparkSession, rows: DataFrame, lake: J.Lake, day: str) -> None:
     """Put the table in the state that a run of `day` leaves when it stops
     while its files are being moved into place: places are written in order,

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.functions.dates import utc_day
-from lakerefine.functions.json_text import is_one_json_value
+from lakerefine.functions.json_text import is_one_json_value, mark_numbers, unmark_numbers
 from lakerefine.schemas import BRONZE_FIELDS
 
 PAGE_SIZE = 200
@@ -145,11 +145,11 @@ def pull_receipts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def explode_records(pages_with_body: DataFrame, checked: bool = False) -> DataFrame:
     """One row per array element of each page body: `position` (0-based)
-    and `record`, the element's JSON text.  Bodies that are not exactly one
+    and `record`, the element's JSON text with marked numbers.  Bodies that are not exactly one
     JSON array give no rows; `checked` says the bodies were already found to
     be single arrays (kept pages), so they are not checked again."""
     body = F.col("body")
-    array = F.from_json(body, "array<string>")
+    array = F.from_json(mark_numbers(body), "array<string>")
     if not checked:
         array = F.when(is_one_json_value(body), array)
     return pages_with_body.select(
@@ -162,8 +162,8 @@ def with_record_fields(df: DataFrame, record: str, fields=BRONZE_FIELDS) -> Data
     """`df` with the named fields of the JSON text in column `record`: strings
     as they are, numbers as their JSON text, absent or null keys null.  Each
     text is parsed once."""
-    parsed = F.from_json(record, ", ".join(f"`{f}` string" for f in fields))
-    return df.withColumn("_parsed", parsed).select(*df.columns, *(F.col("_parsed")[f].alias(f) for f in fields))
+    parsed = F.from_json(mark_numbers(F.col(record)), ", ".join(f"`{f}` string" for f in fields))
+    return df.withColumn("_parsed", parsed).select(*df.columns, *(unmark_numbers(F.col("_parsed")[f]).alias(f) for f in fields))
 
 
 KNOWN_KEYS = BRONZE_FIELDS + ["transaction_date"]
@@ -179,12 +179,12 @@ def page_records(pages: DataFrame) -> DataFrame:
     """Every element of every successful JSON-array page, kept or not."""
     rows = pages.select("pull_id", "page", "status_code", "body").distinct().where(F.col("status_code") == 200)
     exploded = explode_records(rows.drop("status_code"))
-    own = F.from_json("record", "`transaction_date` string")["transaction_date"]
+    own = unmark_numbers(F.from_json("record", "`transaction_date` string")["transaction_date"])
     return exploded.select(
         "pull_id",
         "page",
         F.col("position").cast("int").alias("position"),
-        F.from_json("record", "`id` string")["id"].alias("id"),
+        unmark_numbers(F.from_json("record", "`id` string")["id"]).alias("id"),
         F.coalesce(extra_keys(F.col("record")), F.array().cast("array<string>")).alias("extra_keys"),
         own.alias("own_date"),
     )
@@ -226,14 +226,14 @@ def daily_ingest(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def stamp_ingest_date(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Landed records with the stamped day and the date each one carried."""
     recs = ingest_records(pages, page_size)
-    own = F.from_json("record", "`transaction_date` string")["transaction_date"]
+    own = unmark_numbers(F.from_json("record", "`transaction_date` string")["transaction_date"])
     return recs.select("pull_id", "page", "position", "transaction_date", own.alias("replaced"))
 
 
 def stamped_line(record: Column, day: Column) -> Column:
     """The record as one JSON object line with transaction_date set to `day`.
 
-    Unknown and nested keys and nulls are kept; only the date is replaced.
+    Unknown and nested keys, nulls and the numbers' text are kept; only the date is replaced.
     A null record gives an object that holds only the date.
     """
     entries = F.map_entries(F.from_json(record, "map<string,variant>"))
@@ -244,7 +244,7 @@ def stamped_line(record: Column, day: Column) -> Column:
         lambda e, i: (e["key"] != "transaction_date") & ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]),
     )
     stamp = F.create_map(F.lit("transaction_date"), F.parse_json(F.concat(F.lit('"'), day, F.lit('"'))))
-    return F.to_json(F.when(record.isNull(), stamp).otherwise(F.map_concat(F.map_from_entries(last), stamp)))
+    return unmark_numbers(F.to_json(F.when(record.isNull(), stamp).otherwise(F.map_concat(F.map_from_entries(last), stamp))))
 
 
 def landing_lines(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from lakerefine.sources import ndjson as N
 from lakerefine.sources import pages as PG
 
 
@@ -90,3 +91,17 @@ def test_elements_that_are_no_objects_have_no_fields(spark):
     lines = [json.loads(r.line) for r in PG.landing_lines(df, 200).orderBy("line_no").collect()]
     stamp = {"transaction_date": "20261202"}
     assert lines == [{"id": "a"} | stamp, stamp, stamp, stamp, stamp, {"id": "b"} | stamp]
+
+
+def test_numbers_keep_their_text(spark):
+    """Made-up records whose numbers and texts a parser would write differently."""
+    record = '{"id": "a", "longitude": -46.60, "latitude": 1e2, "phone": 007.50, "name": "at -1.50, \\"2.0\\"", "postal_code": [1.50, {"x": -0.0}], "rank": 3.0}'
+    body = f"[{record}, {record}]".replace("007.50", "12345678901234567890")
+    df = spark.createDataFrame([page(1, 1, body=body)], SCHEMA)
+    for row in PG.daily_ingest(df).collect():
+        assert (row.longitude, row.latitude, row.phone, row.name) == ("-46.60", "1e2", "12345678901234567890", 'at -1.50, "2.0"')
+        assert row.postal_code == '[1.50,{"x":-0.0}]'
+    lines = [r.line for r in PG.landing_lines(df).collect()]
+    assert all('"longitude":-46.60' in line and '"latitude":1e2' in line and '"rank":3.0' in line for line in lines)
+    landed = N.parse_lines(spark.createDataFrame([(line, "20261202") for line in lines], "line string, transaction_date string"))
+    assert {(r.longitude, r.latitude) for r in landed.collect()} == {("-46.60", "1e2")}
