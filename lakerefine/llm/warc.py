@@ -4,7 +4,7 @@ reading with reassembly.
 Spark writes and reads the archives as text split at the version line that
 starts every record, so both work on any file system Spark knows and a file
 is read record by record.  The writer frames payloads in chunks and ends a
-chunk inside any version line that a payload happens to hold.
+chunk inside any version that a payload happens to name.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakerefine.llm.staging import staged
 from lakerefine.tasks import ship_package
 
 VERSION = "WARC/1.1\r\n"
@@ -29,7 +30,8 @@ def write_archive(pages: DataFrame, path: str, least_revisit: int = 1000, segmen
     Of pages with equal payloads of at least `least_revisit` bytes the one
     with the largest id is stored and the others refer to it.  Payloads longer
     than a segment go on in continuation records.  A null html is an empty
-    payload, a null url an empty address; rows with a null id are left out.
+    payload, a null url an empty address; rows with a null id are left out,
+    and equal payloads of one id count once.
     """
     ship_package()
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -40,13 +42,11 @@ def write_archive(pages: DataFrame, path: str, least_revisit: int = 1000, segmen
         F.sha1(payload).alias("digest"),
         F.length(payload).alias("bytes"),
     )
-    stored = (
-        rows.where(F.col("bytes") >= least_revisit)
-        .groupBy("digest")
-        .agg(F.max("page_id").alias("stored"), F.min("page_id").alias("other"))
-        .where("stored != other")
-        .select("digest", "stored")
-    )
+    # Which pages refer to which is found without their texts; those then join
+    # by page, so a very common page is spread over all tasks.
+    large = staged(rows.where(F.col("bytes") >= least_revisit).select("page_id", "digest"), "warc-digests")
+    stored = large.groupBy("digest").agg(F.max("page_id").alias("stored"))
+    others = large.join(stored, "digest").where("page_id != stored").distinct()
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,14 +54,16 @@ def write_archive(pages: DataFrame, path: str, least_revisit: int = 1000, segmen
                 out = [r for row in batch.slice(start, 200).to_pylist() for r in page_records(row, segment_chars)]
                 yield pa.RecordBatch.from_pydict({"value": pa.array(out, pa.string())})
 
-    lines = rows.join(stored, "digest", "left").mapInArrow(records, "value string")
+    named = rows.join(others, ["page_id", "digest"], "left").dropDuplicates(["page_id", "digest"])
+    lines = named.select("page_id", "url", "html", "digest", "stored").mapInArrow(records, "value string")
     lines.write.option("compression", "gzip").option("lineSep", "\n").text(path)
 
 
 def page_records(row: dict, segment_chars: int) -> Iterator[str]:
     """The WARC records of one page, each without its last line feed."""
     name = f"urn:page:{row['page_id']}:{row['digest']}"
-    fields = {"WARC-Target-URI": re.sub(r"\s+", "%20", row["url"]), "WARC-Payload-Digest": f"sha1:{row['digest']}"}
+    address = re.sub(r"\s+", "%20", row["url"]).replace("WARC/1.1", "WARC/1%2E1")
+    fields = {"WARC-Target-URI": address, "WARC-Payload-Digest": f"sha1:{row['digest']}"}
     if row["stored"] is not None and row["stored"] != row["page_id"]:
         fields |= {"WARC-Refers-To": f"<urn:page:{row['stored']}:{row['digest']}>", "WARC-Profile": REVISIT}
         yield _record("revisit", name, fields, "")
@@ -78,8 +80,9 @@ def page_records(row: dict, segment_chars: int) -> Iterator[str]:
 
 
 def _chunks(text: str, size: int = 8_000) -> Iterator[str]:
-    """Chunked transfer framing; no chunk holds a whole version line."""
-    for piece in re.split(r"(?<=WARC/)(?=1\.1\r\n)", text):
+    """Chunked transfer framing.  No chunk holds a whole version: with the line
+    end after the chunk, or after the record, it would read as a version line."""
+    for piece in re.split(r"(?<=WARC/)(?=1\.1)", text):
         for i in range(0, len(piece), size):
             part = piece[i : i + size]
             yield f"{len(part.encode()):x}\r\n{part}\r\n"
@@ -98,7 +101,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Continuation records are put behind their origin by segment number; the
     total length, the chunk framing and the length of every record are
     checked, and a damaged record raises.  A revisit has no payload of its
-    own.  Equal records count once.
+    own.  Only records with continuations are shuffled.
     """
     ship_package()
     kinds = "record_id string, number int, record_type string, url string, digest string, refers_to string, total long, block binary"
@@ -121,17 +124,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 at = part.schema.get_field_index("parts")
                 yield part.set_column(at, "payload", pa.array(out, pa.binary()))
 
-    lines = spark.read.option("lineSep", VERSION).text(path).select(F.col("value").cast("binary").alias("value"))
+    lines = spark.read.option("lineSep", VERSION).text(path)
+    continued = F.contains("value", F.lit("WARC-Segment-Number:"))
+    whole, parts = (lines.where(c).select(F.col("value").cast("binary").alias("value")).mapInArrow(parse, kinds) for c in (~continued, continued))
     first = F.col("number") == 1
-    pages = (
-        lines.mapInArrow(parse, kinds)
-        .groupBy("record_id")
+    segments = F.struct("number", "total", "block")
+    joined = (
+        parts.groupBy("record_id")
         .agg(
             *(F.max(F.when(first, F.col(c))).alias(c) for c in ("url", "record_type", "digest", "refers_to")),
-            F.sort_array(F.collect_set(F.struct("number", "total", "block"))).alias("parts"),
+            F.sort_array(F.collect_set(segments)).alias("parts"),
         )
-        .select("record_id", "url", "record_type", "parts", F.col("digest").alias("payload_digest"), "refers_to")
     )
+    pages = joined.unionByName(whole.withColumn("parts", F.array(segments)).drop("number", "total", "block"))
+    pages = pages.select("record_id", "url", "record_type", "parts", F.col("digest").alias("payload_digest"), "refers_to")
     return pages.mapInArrow(
         payloads, "record_id string, url string, record_type string, payload binary, payload_digest string, refers_to string"
     )

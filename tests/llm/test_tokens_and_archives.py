@@ -60,3 +60,16 @@ def test_archive_round_trip(spark, tmp_path):
     for i, r in rows.items():
         assert r.payload is None if r.record_type == "revisit" else bytes(r.payload).decode() == (html[i] or "")
     assert len(rows) == len(html)
+
+
+def test_a_version_at_any_place_is_no_new_record(spark, tmp_path):
+    """Made-up pages that name the archive's version at their end, at chunk
+    ends and at segment ends, and one in its address."""
+    mark = "WARC/1.1"
+    html = [mark, mark + "\r\n", "x" * 7992 + mark, "x" * 7990 + mark + "\r\n" + "y" * 9000, mark * 5000, "WARC-Segment-Number: 2"]
+    html += ["z" * (15_850 + 3 * i) + mark for i in range(40)]
+    rows = [(i, f"http://a/{mark}", h) for i, h in enumerate(html)] + [(0, "http://again", mark), (None, "http://b", "no id")]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/archive")
+    read = warc.read_archive(spark, f"{tmp_path}/archive").collect()
+    assert len(read) == len(html)
+    assert {int(r.record_id.split(":")[2]): bytes(r.payload).decode() for r in read} == dict(enumerate(html))
