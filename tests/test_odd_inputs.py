@@ -37,7 +37,7 @@ def test_a_page_asked_for_twice_gives_its_last_response(spark):
 def test_elements_that_are_no_objects_and_repeated_keys_still_land(spark):
     pages = _pages(spark, (1, 200, '[{"id":"a","id":"b"}, 7, null, "text", {"id":"c"}]'))
     lines = [json.loads(r.line) for r in PG.landing_lines(pages).orderBy("line_no").collect()]
-    assert [x["id"] for x in lines] == ["b", "c"]
+    assert [x.get("id") for x in lines] == ["b", None, None, None, "c"]
     assert {x["transaction_date"] for x in lines} == {"20261201"}
 
 
