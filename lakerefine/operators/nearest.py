@@ -34,7 +34,7 @@ def latest_points(listings: DataFrame) -> DataFrame:
     return points.withColumn("last", F.max("transaction_date").over(latest)).where("transaction_date = last").select("id", "longitude", "latitude")
 
 
-def _cubes(points: DataFrame, side: float, around: int = 0) -> DataFrame:
+def cubes(points: DataFrame, side: float, around: int = 0) -> DataFrame:
     """`points` with the cube they lie in, or one row for each cube around it."""
     for axis in ("x", "y", "z"):
         own = F.floor(F.col(axis) * EARTH_RADIUS_KM / side)
@@ -50,7 +50,7 @@ def _first_side(points: DataFrame, widest: float) -> float:
     finer than the distance that counts as none."""
     side = widest
     while side > LEAST_KM:
-        fullest = _cubes(points, side).groupBy(*CUBE).count().agg(F.max("count")).first()[0]
+        fullest = cubes(points, side).groupBy(*CUBE).count().agg(F.max("count")).first()[0]
         if fullest is None or fullest <= CROWD:
             break
         side /= WIDER
@@ -74,8 +74,8 @@ def nearest_neighbours(points: DataFrame, k: int = 5) -> DataFrame:
     side, found, open_ = _first_side(others, WHOLE_EARTH / WIDER**6), [], places
     by_distance = Window.partitionBy("id").orderBy("distance_km", "neighbour_id")
     while True:
-        near = _cubes(others, side).select(*CUBE, F.col("id").alias("neighbour_id"), F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
-        pairs = _cubes(open_, side, around=1).join(near, CUBE).where("id != neighbour_id")
+        near = cubes(others, side).select(*CUBE, F.col("id").alias("neighbour_id"), F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
+        pairs = cubes(open_, side, around=1).join(near, CUBE).where("id != neighbour_id")
         km = distance_km(F.col("longitude"), F.col("latitude"), F.col("lon"), F.col("lat"))
         best = pairs.groupBy("id", "neighbour_id").agg(F.min(km).alias("distance_km"))
         ranked = best.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)

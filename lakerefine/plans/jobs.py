@@ -16,7 +16,7 @@ rules all pass are published; the failed days are reported, not raised.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from lakerefine.functions.dates import as_bronze_day, as_run_date, run_date_of
 from lakerefine.operators import quality as Q
+from lakerefine.operators.mending import mended_listings, unmended_rows
 from lakerefine.operators.refine import clean_listings, count_by_group, rejected_rows
 from lakerefine.schemas import GOLD_SCHEMA, PLACE_FIELDS, SILVER_SCHEMA
 from lakerefine.session import new_scratch_path
@@ -111,6 +112,8 @@ def clean_days(
     bronze: DataFrame,
     lake: Lake,
     days: Sequence[str] | None = None,
+    clean: Callable[[DataFrame], DataFrame] = clean_listings,
+    reject: Callable[[DataFrame], DataFrame] = rejected_rows,
 ) -> BatchOutcome:
     """Clean the given bronze days (default: all) into the silver table.
 
@@ -118,11 +121,13 @@ def clean_days(
     silver rules replace their partition, failed days are returned with
     their failed rules.  Rejected rows of published days go to the
     quarantine table, so a quarantined row never reaches silver.
+
+    `clean` makes the listings of bronze rows, `reject` the rows to quarantine.
     """
     if days is not None:
         wanted = [as_bronze_day(d) for d in days]
         bronze = bronze.where(F.col("transaction_date").isin(wanted))
-    staged = tb.stage(clean_listings(bronze), new_scratch_path(spark, "silver-stage"), ["transaction_date"])
+    staged = tb.stage(clean(bronze), new_scratch_path(spark, "silver-stage"), ["transaction_date"])
     report = Q.evaluate(staged, Q.SILVER_RULES, ["transaction_date"]).cache()
     try:
         _publish_metrics(spark, lake, report, CLEANING_CONTEXT)
@@ -133,7 +138,7 @@ def clean_days(
             outcome.published.extend(d for d in missing if _has_rows(bronze, d))
         if outcome.published:
             tb.replace_days(spark, staged, lake.silver, outcome.published)
-            rejected = rejected_rows(bronze).withColumn("transaction_date", run_date_of("transaction_date"))
+            rejected = reject(bronze).withColumn("transaction_date", run_date_of("transaction_date"))
             tb.replace_days(spark, rejected, lake.quarantine, outcome.published)
             _record_runs(spark, lake, CLEANING_CONTEXT, outcome.published, "published")
         outcome.staged = staged
@@ -292,6 +297,16 @@ def backfill(spark: SparkSession, bronze: DataFrame, lake: Lake) -> tuple[BatchO
     return silver_outcome, gold_outcome
 
 
+def mend_days(spark: SparkSession, bronze: DataFrame, lake: Lake) -> tuple[BatchOutcome, BatchOutcome]:
+    """Clean and count every bronze day, with the gaps of listings filled from
+    their own history, so that none of them blocks its day.  Listings that
+    cannot be filled go to the quarantine table as `incomplete`."""
+    cleaned = clean_days(spark, bronze, lake, bronze_days(bronze), mended_listings, unmended_rows)
+    if not cleaned.published:
+        return cleaned, BatchOutcome([], {})
+    return cleaned, summary_days(spark, cleaned.published_rows(), lake, cleaned.published)
+
+
 def pending_days(spark: SparkSession, bronze: DataFrame, lake: Lake, stage: str = CLEANING_CONTEXT) -> list[str]:
     """Bronze days with no successful run of `stage` yet, oldest first."""
     days = bronze.select(run_date_of("transaction_date").alias("run_date")).distinct()

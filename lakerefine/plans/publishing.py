@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakerefine.functions.dates import as_bronze_day
 from lakerefine.operators import directory as Dir
+from lakerefine.operators import monthly
 from lakerefine.operators import quality as Q
 from lakerefine.operators import refine as R
 from lakerefine.plans import jobs as J
@@ -101,6 +102,14 @@ def backfill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_columns(counted.published_rows()) if counted.published else J.empty_gold(spark)
 
 
+def mend_blocked_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and count every bronze day with gaps filled from each listing's
+    history; return the listings published and the columns mended."""
+    lake = fresh_lake(spark, "mended")
+    cleaned, _ = J.mend_days(spark, bronze(spark, data_dir), lake)
+    return cleaned.published_rows()
+
+
 def write_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every day's clean listings into a partitioned table and read
     the whole table back with its declared types."""
@@ -169,6 +178,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dir.snapshot_diff(published_silver(spark, data_dir))
 
 
+def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published venues by calendar month, in total and by type, state and
+    city, with how many appeared and vanished."""
+    return monthly.monthly_report(published_silver(spark, data_dir))
+
+
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every listing over the published days, with the
     day each version started and the day it was replaced or went missing."""

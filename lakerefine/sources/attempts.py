@@ -48,8 +48,8 @@ def judged_pulls(answers: DataFrame, on_error: str = "raise") -> DataFrame:
     records and transaction_date (yyyyMMdd) that it lands.
 
     With `on_error="raise"` a broken pull is refused and lands nothing; with
-    "truncate" it is cut and lands the pages before.  Its day is the UTC date
-    of the last attempt that counts.
+    "truncate" it is cut and lands the pages before.  `read_at` is the time of
+    the last attempt that counts, whose UTC date is the pull's day.
     """
     if on_error not in ("raise", "truncate"):
         raise ValueError(f"on_error is 'raise' or 'truncate', not {on_error!r}")
@@ -63,7 +63,10 @@ def judged_pulls(answers: DataFrame, on_error: str = "raise") -> DataFrame:
     )
     used = answers.join(ends, "pull_id").where("page <= last_page")
     sums = used.groupBy("pull_id").agg(
-        F.count("*").alias("pages"), F.sum("elements").cast("bigint").alias("records"), utc_day(F.max("requested_at")).alias("transaction_date")
+        F.count("*").alias("pages"),
+        F.sum("elements").cast("bigint").alias("records"),
+        F.max("requested_at").alias("read_at"),
+        utc_day(F.max("requested_at")).alias("transaction_date"),
     )
     return ends.join(sums, "pull_id", "left").na.fill(0, ["pages", "records"])
 

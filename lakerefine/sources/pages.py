@@ -13,6 +13,8 @@ records on its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +86,14 @@ def pull_ends(classified: DataFrame) -> DataFrame:
     )
 
 
+def read_pages(classified: DataFrame) -> DataFrame:
+    """The classified pages that each pull reads, up to and including the one
+    that ends it, with `end_kind` and whether the page is `kept`."""
+    kept = (F.col("page") < F.col("end_page")) | (F.col("kind") == SHORT)
+    read = classified.join(pull_ends(classified), "pull_id").where(F.col("page") <= F.col("end_page"))
+    return read.withColumn("kept", kept)
+
+
 def kept_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The pages each pull keeps, with their bodies and element counts,
     plus the pull's stop reason and its stamped day (yyyyMMdd).
@@ -93,17 +103,12 @@ def kept_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     Repeated copies of a response are dropped here, after the cheap key
     work, so each kept body crosses the network once.
     """
-    classified = classify_pages(pages, page_size)
-    ends = pull_ends(classified)
-    read = classified.join(ends, "pull_id").where(F.col("page") <= F.col("end_page"))
+    read = read_pages(classify_pages(pages, page_size))
     last_read = read.groupBy("pull_id").agg(F.max("requested_at").alias("last_read_at"))
-    kept = read.where(
-        (F.col("page") < F.col("end_page")) | ((F.col("page") == F.col("end_page")) & (F.col("kind") == SHORT))
-    )
     stop = F.when(F.col("end_kind") == SHORT, F.lit("short")).when(F.col("end_kind") == EMPTY, F.lit("empty")).otherwise(
         F.lit("error")
     )
-    keys = kept.join(last_read, "pull_id").select(
+    keys = read.where("kept").join(last_read, "pull_id").select(
         "pull_id",
         "page",
         "requested_at",
@@ -122,12 +127,9 @@ def pull_receipts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     A pull that keeps no page still gets a receipt (with zero pages).
     """
     classified = classify_pages(pages, page_size)
-    ends = pull_ends(classified)
-    read = classified.join(ends, "pull_id").where(F.col("page") <= F.col("end_page"))
-    kept = (F.col("page") < F.col("end_page")) | ((F.col("page") == F.col("end_page")) & (F.col("kind") == SHORT))
-    per_pull = read.groupBy("pull_id", "end_kind").agg(
-        F.count_if(kept).cast("int").alias("pages_read"),
-        F.sum(F.when(kept, F.col("elements")).otherwise(0)).cast("bigint").alias("records"),
+    per_pull = read_pages(classified).groupBy("pull_id", "end_kind").agg(
+        F.count_if("kept").cast("int").alias("pages_read"),
+        F.sum(F.when(F.col("kept"), F.col("elements")).otherwise(0)).cast("bigint").alias("records"),
         F.max("requested_at").alias("last_read_at"),
     )
     all_pulls = classified.select("pull_id").distinct()
@@ -158,6 +160,11 @@ def explode_records(pages_with_body: DataFrame, checked: bool = False) -> DataFr
     )
 
 
+def record_id(record: Column) -> Column:
+    """The id in the JSON text of a record."""
+    return unmark_numbers(F.from_json(mark_numbers(record), "`id` string")["id"])
+
+
 def with_record_fields(df: DataFrame, record: str, fields=BRONZE_FIELDS) -> DataFrame:
     """`df` with the named fields of the JSON text in column `record`: strings
     as they are, numbers as their JSON text, absent or null keys null.  Each
@@ -190,17 +197,17 @@ def page_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_elements(kept: DataFrame) -> DataFrame:
+def page_elements(kept: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The elements of kept pages: pull_id, page, position, transaction_date
     and `record`, the element's JSON text; null for one that is no object,
-    which has no fields."""
+    which has no fields.  Page columns named in `carry` follow."""
     body = F.col("body")
     # Only a text that begins like an object can be mistaken for one.
     kinds = F.when(
         F.regexp_like(body, F.lit(r'[\[,]\s*"\s*\{')),
         F.transform(F.from_json(body, "array<variant>"), lambda v: F.schema_of_variant(v) == "STRING"),
     )
-    exploded = explode_records(kept.select("pull_id", "page", "transaction_date", "body", kinds.alias("is_text")), checked=True)
+    exploded = explode_records(kept.select("pull_id", "page", "transaction_date", "body", *carry, kinds.alias("is_text")), checked=True)
     is_object = F.ltrim("record").startswith("{") & ~F.coalesce(F.get("is_text", "position"), F.lit(False))
     return exploded.select(
         "pull_id",
@@ -208,6 +215,7 @@ def page_elements(kept: DataFrame) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         "transaction_date",
         F.when(is_object, F.col("record")).alias("record"),
+        *carry,
     )
 
 

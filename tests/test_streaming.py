@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from lakerefine.operators import refine as R
+from lakerefine.schemas import GOLD_SCHEMA
 from lakerefine.sources import ndjson as N
 from lakerefine.sources import pages as PG
+from lakerefine.sources import tables as tb
 from lakerefine.streaming import ingest as SI
+from lakerefine.streaming import lookup as SL
 from lakerefine.streaming import silver as SS
 
 
@@ -70,3 +73,15 @@ def test_page_stream_equals_batch_and_resumes(spark, tmp_path):
     key = ["pull_id", "page", "position"]
     assert got.count() == want.count()
     assert sorted(got.select(*key).collect()) == sorted(want.select(*key).collect())
+
+
+def test_lookups_see_days_published_while_the_stream_runs(spark, tmp_path):
+    table = tb.TableSpec(str(tmp_path / "counts"), GOLD_SCHEMA, ("transaction_date",))
+    write = SL.answer_batches(table, str(tmp_path / "answers"))
+    request = "select {} as request_id, timestamp'2026-12-0{} 12:00:00' as requested_at, '' as date_param, 'x' as city_param"
+    for batch_id, day in enumerate([1, 2]):
+        counts = spark.createDataFrame([("micro", "", "x", day, f"2026-12-0{day}")], GOLD_SCHEMA)
+        tb.append(spark, counts, table)
+        write(spark.sql(request.format(batch_id, day)), batch_id)
+    got = spark.read.parquet(str(tmp_path / "answers")).select("request_id", "brewery_count", "state_province").collect()
+    assert sorted(map(tuple, got)) == [(0, 1, ""), (1, 1, ""), (1, 2, "")]
