@@ -133,6 +133,17 @@ def test_lines_stay_once(spark):
     assert got[3].text is None and got[4].text == "" and got[None].text == "short"
 
 
+def test_lines_go_from_tables_with_any_column_names(spark):
+    """Columns named as the operator's own, repeated ids and ids that are null."""
+    columns = ["id", "at", "_id", "_gone", "key", "first"]
+    line = "one and the same line of a few words"
+    rows = [(n, *range(len(columns)), f"{line}\nline {n}") for n in (1, 2, 2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, " + ", ".join(f"{c} long" for c in columns) + ", text string")
+    got = line_dedup.remove_repeated_lines(table)
+    assert got.columns == [*table.columns, "removed_lines"]
+    assert sorted((r.doc_id or 0, r.text.count(line), r.first) for r in got.collect()) == [(0, 1, 5), (1, 1, 5), (2, 0, 5), (2, 0, 5)]
+
+
 def test_alike_lines_are_found_and_others_stay(spark):
     rng = random.Random(6)
     first = [words(rng, 24) for _ in range(200)]
