@@ -3,10 +3,14 @@ results, and a restart from the checkpoint neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from conftest import data_root
 from lakerefine.operators import refine as R
+from lakerefine.plans.streams import streaming_bronze_to_silver
 from lakerefine.schemas import GOLD_SCHEMA
 from lakerefine.sources import ndjson as N
 from lakerefine.sources import pages as PG
@@ -51,6 +55,20 @@ def test_clean_stream_equals_batch(spark, tmp_path):
     assert sorted(current.collect()) == sorted(R.count_by_group(got).collect())
 
 
+def test_a_batch_adds_one_file_to_each_folder(spark, tmp_path):
+    # Listings made up for the test.
+    listings = [
+        {"id": f"v{i}", "name": "n", "brewery_type": "micro", "city": f"city {i % 2}", "state_province": "Ohio", "country": "c",
+         "longitude": "1.5", "latitude": "2.5", "phone": "6145550100"}
+        for i in range(60)
+    ]
+    rows = [("20261201", "f", i, datetime(2026, 12, 1), json.dumps(listing)) for i, listing in enumerate(listings)]
+    spark.createDataFrame(rows, SS.LINE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "bronze_lines.parquet"))
+    silver = streaming_bronze_to_silver(spark, str(tmp_path))
+    assert sorted(r.id for r in silver.collect()) == sorted(listing["id"] for listing in listings)
+    assert len(silver.inputFiles()) == 2
+
+
 def test_page_stream_equals_batch_and_resumes(spark, tmp_path):
     pages = spark.read.parquet(str(data_root() / "sf0.1" / "api_pages.parquet"))
     order = [r.page for r in pages.select("page").distinct().orderBy(F.desc("page")).collect()]
