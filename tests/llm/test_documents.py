@@ -163,7 +163,8 @@ def test_alike_lines_of_a_common_template_are_found(spark):
     lines = [[*template[:9], *words(rng, 5), *template[9:]] for _ in range(400)]
     lines += [[*line[:4], "other", *line[5:]] for line in lines[:300]]
     rng.shuffle(lines)
-    sets = [{f"{a} {b}"[:8] for a, b in zip(line, [*line[1:], ""], strict=True)} for line in lines]
+    padded = ["\n" * 7 + " ".join(line) + "\n" * 7 for line in lines]
+    sets = [{line[i : i + 8] for i in range(len(line) - 7)} for line in padded]
     group = list(range(len(lines)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
@@ -189,6 +190,19 @@ def test_alike_lines_without_blanks_are_found(spark, first):
     assert (removed[0], removed[2]) == (0, 0)
 
 
+def test_alike_lines_of_encoded_data_are_found(spark):
+    # Made-up data: letters and digits without a blank, copied with one of them changed.
+    rng = random.Random(10)
+    encoded = lambda n: "".join(rng.choice("ABCDEFGHIJabcdefghij0123456789+/") for _ in range(n))
+    lines = [encoded(120) for _ in range(100)]
+    alike = [line[:at] + "=" + line[at + 1 :] for line, at in zip(lines, rng.choices(range(120), k=100), strict=True)]
+    half = [line[:60] + encoded(60) for line in lines]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate((lines, alike, half))], "doc_id long, text string")
+    removed = {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert removed[1] >= 97
+    assert (removed[0], removed[2]) == (0, 0)
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(4)
     items = [(i, " ".join(words(rng, 30, "abcdefghijklmnop"))) for i in range(12)] + [(50, None), (51, "tiny")]
