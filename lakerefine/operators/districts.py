@@ -8,7 +8,8 @@ A cube with enough listings then holds cores only, all of one district, however
 crowded it is; only listings of sparse cubes are compared with those around
 them.  Cubes are joined through the two listings that face each other.  Where
 these are not near, and the cubes are still in different districts, the listings
-on their sides towards each other are compared.
+on their sides towards each other are compared.  Districts are put together from
+whole cubes, so that this work grows with the area, not with the listings in it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakerefine.functions.sphere import EARTH_RADIUS_KM, unit_vector
 from lakerefine.operators.linking import connected_components
-from lakerefine.operators.nearest import CUBE, LEAST_KM, cubes
+from lakerefine.operators.nearest import CUBE, LEAST_KM, cubes, on_ground
 from lakerefine.session import materialize
 
 AXES = ["x", "y", "z"]
@@ -72,7 +73,7 @@ def venue_districts(points: DataFrame, radius: float = 10.0, minimum: int = 3) -
     cores = materialize(crowded.union(near.groupBy("id").count().where(F.col("count") >= minimum).select("id")))
 
     members = places.join(cores, "id", "left_semi")
-    labels = _joined_cores(materialize(members), reach)
+    labels = _joined_cores(materialize(members), reach, side)
     joining = near.join(cores, "id", "left_anti").join(labels.withColumnRenamed("id", "id2"), "id2")
     joining = joining.groupBy("id").agg(F.min_by("label", F.struct("apart", "id2")).alias("label"))
     everyone = materialize(labels.select("id", "label", F.lit(True).alias("core")).union(joining.select("id", "label", F.lit(False))))
@@ -80,17 +81,18 @@ def venue_districts(points: DataFrame, radius: float = 10.0, minimum: int = 3) -
     return everyone.join(sizes, "label").select("id", F.col("label").alias("district_id"), "core", "venues")
 
 
-def _joined_cores(members: DataFrame, reach: float) -> DataFrame:
-    """(id, label) of all cores; those of one district share the smallest id."""
+def _joined_cores(members: DataFrame, reach: float, side: float) -> DataFrame:
+    """(id, label) of all cores; those of one district share the smallest id.
+
+    `side` is that of the cubes, in km."""
     # Of listings at one point, one can stand for all when cubes are compared.
     spots = materialize(members.groupBy("cube", *AXES).agg(F.min("id").alias("id")))
     boxes = spots.groupBy("cube").agg(*(f(axis).alias(f"{name}_{axis}") for axis in AXES for name, f in (("lo", F.min), ("hi", F.max))))
     boxes = materialize(boxes)
-    steps = [F.explode(F.sequence(F.col(f"cube.{c}") - 2, F.col(f"cube.{c}") + 2)).alias(c) for c in CUBE]
-    beside = boxes.select("cube")
-    for step, c in zip(steps, CUBE):
-        beside = beside.select("*", step)
-    beside = beside.select("cube", F.struct(*CUBE).alias("cube2")).where("cube != cube2")
+    beside = boxes
+    for c in CUBE:
+        beside = beside.withColumn(c, F.explode(F.sequence(F.col(f"cube.{c}") - 2, F.col(f"cube.{c}") + 2)))
+    beside = beside.where(on_ground(side)).select("cube", F.struct(*CUBE).alias("cube2")).where("cube != cube2")
     beside = materialize(beside.join(_second(boxes), "cube2"))
 
     # How far a spot is from the box around the listings of the other cube.
@@ -99,16 +101,26 @@ def _joined_cores(members: DataFrame, reach: float) -> DataFrame:
     sides = spots.join(beside, "cube").where(to_box <= reach**2)
     facing = sides.groupBy("cube", "cube2").agg(F.min_by(F.struct("id", *AXES), F.struct(to_centre, "id")).alias("spot"))
     facing = materialize(facing.select("cube", "cube2", "spot.*"))
-    both = facing.join(_turned(facing), ["cube", "cube2"])
-    links = members.select("id", F.col("cube").alias("token")).union(both.where(_apart() <= reach**2).select("id", "cube2")).distinct()
-    links = materialize(links)
-    labels = connected_components(links)
-
-    cube_labels = materialize(members.join(labels, "id").groupBy("cube").agg(F.min("label").alias("label")))
-    apart = facing.select("cube", "cube2").join(cube_labels, "cube").join(_second(cube_labels), "cube2").where("label < label2")
+    both = facing.join(_turned(facing), ["cube", "cube2"]).where(_apart() <= reach**2)
+    # A listing with points in several cubes joins these.
+    spread = members.groupBy("id").agg(F.min("cube").alias("token"), F.max("cube").alias("last")).where("token != last")
+    spread = members.join(spread, "id").select("cube", "token")
+    links = boxes.select("cube", F.col("cube").alias("token")).union(both.select("cube", "cube2")).union(spread).distinct()
+    links = materialize(links.withColumnRenamed("cube", "id"))
+    joined = connected_components(links).withColumnRenamed("id", "cube")
+
+    apart = facing.select("cube", "cube2").join(joined, "cube").join(_second(joined), "cube2").where("label < label2")
     apart = materialize(apart.select("cube", "cube2"))
-    ours = sides.join(apart, ["cube", "cube2"], "left_semi")
-    theirs = _turned(sides.join(_turned(apart), ["cube", "cube2"], "left_semi").select("cube", "cube2", "id", *AXES))
-    late = ours.join(theirs, ["cube", "cube2"]).where(_apart() <= reach**2).groupBy("cube", "cube2").agg(F.min("id").alias("id"))
-    late = materialize(late.select("id", F.col("cube2").alias("token")))
-    return connected_components(links.union(late)) if late.limit(1).count() else labels
+    ours, theirs = (
+        spots.join(beside.join(pairs, ["cube", "cube2"], "left_semi"), "cube").where(to_box <= reach**2).select("cube", "cube2", "id", *AXES)
+        for pairs in (apart, _turned(apart))
+    )
+    late = ours.join(_turned(theirs), ["cube", "cube2"]).where(_apart() <= reach**2)
+    late = materialize(late.select(F.col("cube").alias("id"), F.col("cube2").alias("token")).distinct())
+    if late.limit(1).count():
+        joined = connected_components(links.union(late)).withColumnRenamed("id", "cube")
+
+    cores = members.join(joined, "cube").select("id", F.col("label").alias("district")).distinct()
+    cores = materialize(cores)
+    names = materialize(cores.groupBy("district").agg(F.min("id").alias("label")))
+    return cores.join(names, "district").select("id", "label")

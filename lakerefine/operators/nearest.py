@@ -12,7 +12,7 @@ for the place as neighbours, however many listings share it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakerefine.functions.sphere import EARTH_RADIUS_KM, distance_km, unit_vector
@@ -35,11 +35,22 @@ def latest_points(listings: DataFrame) -> DataFrame:
 
 
 def cubes(points: DataFrame, side: float, around: int = 0) -> DataFrame:
-    """`points` with the cube they lie in, or one row for each cube around it."""
+    """`points` with the cube they lie in, or one row for each cube around it
+    that can hold points."""
     for axis in ("x", "y", "z"):
         own = F.floor(F.col(axis) * EARTH_RADIUS_KM / side)
         points = points.withColumn(f"cube_{axis}", F.explode(F.sequence(own - around, own + around)) if around else own)
-    return points
+    return points.where(on_ground(side)) if around else points
+
+
+def on_ground(side: float) -> Column:
+    """Whether the cube (cube_x, cube_y, cube_z) holds a part of the earth's
+    surface, where all points lie; most cubes around a point do not."""
+    # In sides: squared distances of the nearest and farthest corner are those of
+    # the centre, less and more the sum of its coordinates, and 3/4.
+    centre = [F.col(c) + 0.5 for c in CUBE]
+    surface = (EARTH_RADIUS_KM / side) ** 2
+    return F.abs(sum(c * c for c in centre) + 0.75 - surface) <= sum(F.abs(c) for c in centre) + surface * 1e-9
 
 
 CUBE = ["cube_x", "cube_y", "cube_z"]

@@ -7,7 +7,9 @@ import random
 
 import pytest
 
+from lakerefine.operators import districts
 from lakerefine.operators.districts import venue_districts
+from lakerefine.operators.nearest import cubes
 
 
 def km(a, b):
@@ -65,3 +67,21 @@ def test_equals_all_pairs(spark, radius, minimum):
 
 def test_no_points(spark):
     assert venue_districts(spark.createDataFrame([], "id string, longitude double, latitude double")).count() == 0
+
+
+def test_joining_grows_with_the_area_only(spark, monkeypatch):
+    """More listings in the same places give no more rows to join."""
+    sizes = []
+    join = districts.connected_components
+    monkeypatch.setattr(districts, "connected_components", lambda links: sizes.append(links.count()) or join(links))
+    for copies in (3, 30):
+        points = [(f"v{n}-{copy}", n * 0.08, 0.0) for n in range(6) for copy in range(copies)]
+        rows = venue_districts(spark.createDataFrame(points, "id string, longitude double, latitude double")).collect()
+        assert {r.district_id for r in rows} == {"v0-0"} and len(rows) == 6 * copies
+    assert sizes[0] == sizes[1]
+
+
+def test_cubes_without_ground_are_left_out(spark):
+    point = spark.createDataFrame([(1.0, 0.0, 0.0)], "x double, y double, z double")
+    around = {tuple(r)[3:] for r in cubes(point, 10.0, around=1).collect()}
+    assert around == {(637, y, z) for y in (-1, 0, 1) for z in (-1, 0, 1)}
