@@ -61,3 +61,17 @@ def test_a_rerun_clears_what_a_stopped_write_left(spark, small_dir):
     assert len(clean) < len(ids()) < 2 * len(clean)
     J.clean_days(spark, rows, lake, [day])
     assert ids() == clean
+
+
+def test_a_stopped_write_leaves_one_file_in_each_folder(spark, small_dir):
+    """However many tasks clean the day's listings."""
+    rows = bronze(spark, small_dir)
+    lake = P.fresh_lake(spark, "stopped")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        P.leave_half_written(spark, rows, lake, P.latest_day(rows))
+    finally:
+        spark.conf.unset(key)
+    files = [r[0].rsplit("/", 1)[0] for r in spark.read.parquet(lake.silver.location).select("_metadata.file_path").distinct().collect()]
+    assert files and len(files) == len(set(files))
